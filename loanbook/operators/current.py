@@ -35,8 +35,6 @@ def latest_per_key(
     keys = [keys] if isinstance(keys, str) else list(keys)
     carried = list(columns) if columns is not None else list(df.columns)
     carried = [c for c in carried if c not in keys]
-    if order not in carried and order not in keys:
-        carried.append(order)
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
