@@ -139,6 +139,22 @@ CANONICAL_COLUMNS = (
 )
 
 
+def open_loan_base(tables: Tables, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Open loans (current state id 0) with decoded state and renewal, before any date is applied.
+
+    ``extra_columns`` carries further current contract columns (for example ``deposit_sum``)
+    without a second pass over the raw table.
+    """
+    wanted = ["contract_state", "contract_date", "plan_close_date", "id_prev_contract", *extra_columns]
+    contracts = open_by_state_id(current_contracts(tables, wanted))
+    decoded = decode_state(contracts, current_states(tables))
+    return (
+        detect_renewals(decoded, tables.raw_operations)
+        .withColumnRenamed("contract_date", "issue_date")
+        .withColumnRenamed("plan_close_date", "due_date")
+    )
+
+
 def canonical_loans(
     tables: Tables,
     as_of: dt.date | str | Column,
@@ -148,20 +164,8 @@ def canonical_loans(
     """One row per open loan as of a date, with its traffic-light status.
 
     The open filter runs on the current row, so a loan closed by a later load is out.
-    ``extra_columns`` carries further current contract columns (for example ``deposit_sum``)
-    for callers that need them, without a second pass over the raw table.
     """
-    wanted = ["contract_state", "contract_date", "plan_close_date", "id_prev_contract", *extra_columns]
-    contracts = open_by_state_id(current_contracts(tables, wanted))
-    decoded = decode_state(contracts, current_states(tables))
-    renewed = detect_renewals(decoded, tables.raw_operations)
-    out = with_status(
-        renewed.withColumnRenamed("contract_date", "issue_date").withColumnRenamed(
-            "plan_close_date", "due_date"
-        ),
-        as_of,
-        policy,
-    )
+    out = with_status(open_loan_base(tables, extra_columns), as_of, policy)
     for name, dtype in EMPTY_PARTY_COLUMNS:
         out = out.withColumn(name, F.lit(None).cast(dtype))
     return out.select(*CANONICAL_COLUMNS, *extra_columns)
