@@ -186,3 +186,31 @@ def loan_notifications(tables: Tables, as_of: dt.date | str, policy: Policy = DE
             status_message(F.col("contract_id"), F.col("status"), F.col("due_date")).alias("message"),
         )
     )
+
+
+def daily_status_notice(tables: Tables, loans_raw_path: str, as_of: dt.date, loaded_at: dt.datetime,
+                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Append the newest contract snapshot to loans_raw, then report the status, recipients and
+    message of the smallest-numbered snapshot loan with a due date (any state); none is an error."""
+    from loanbook.operators.ingest import append_loans_raw, latest_load_rows, map_contracts
+
+    snapshot = latest_load_rows(tables.raw_contracts)
+    appended = append_loans_raw(map_contracts(snapshot, loaded_at), loans_raw_path)
+    picked = snapshot.where(F.col("plan_close_date").isNotNull()).agg(
+        F.min_by(F.struct("contract_id", "plan_close_date"), F.col("contract_id")).alias("_p")
+    )
+    checked = picked.select(
+        F.when(F.col("_p").isNull(), F.raise_error(F.lit("no snapshot loan has a due date")))
+        .otherwise(F.col("_p")).alias("_p")
+    )
+    due = F.col("_p.plan_close_date")
+    offset = offset_days(_as_date(as_of), due)
+    return checked.select(
+        F.col("_p.contract_id").cast("string").alias("contract_id"),
+        due.alias("due_date"),
+        offset.alias("offset_days"),
+        loan_status(offset, policy).alias("status"),
+        notify_roles(offset, policy).alias("recipients"),
+        status_message(F.col("_p.contract_id"), loan_status(offset, policy), due).alias("message"),
+        F.lit(appended).cast("bigint").alias("appended_rows"),
+    )
