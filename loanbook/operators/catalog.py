@@ -180,6 +180,18 @@ def merge_catalog(sheet: DataFrame, upload: str) -> DataFrame:
     return rows.groupBy("_key").agg(winner.alias("_w")).select("_w.*")
 
 
+def settle(catalog: DataFrame) -> DataFrame:
+    """Materialise a merged catalog once per job when the session names a checkpoint folder.
+
+    The catalog is small (bounded by the uploaded sheets), but its plan (cell parsing, header
+    checks, overlay) is wide; jobs that look it up several times then reuse one stored copy
+    instead of re-planning and re-running the parse for every lookup.
+    """
+    if catalog.sparkSession.sparkContext.getCheckpointDir():
+        return catalog.checkpoint(eager=True)
+    return catalog
+
+
 def list_catalog(catalog: DataFrame) -> DataFrame:
     """The catalog for display: numbers as floats, ISO-8601 UTC time, ordered by make and model."""
     return catalog.select(

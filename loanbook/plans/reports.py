@@ -26,7 +26,7 @@ def loan_card(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, up
               policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per open loan: header, prices, latest appraisal with factors, events and offers."""
     tables = Tables(spark, root)
-    return cards.loan_card(tables, catalog.merge_catalog(tables.catalog_sheet, upload), as_of, policy)
+    return cards.loan_card(tables, catalog.settle(catalog.merge_catalog(tables.catalog_sheet, upload)), as_of, policy)
 
 
 def discovery_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -19,15 +19,18 @@ from loanbook.sources.tables import LINEAGE_COLUMNS, RAW_TO_SOURCE
 
 
 def stream_table(spark: SparkSession, inbox: str, raw_name: str, target: T.StructType, raw_root: str,
-                 checkpoint_root: str, max_files_per_trigger: int = 1) -> None:
-    """Land the table's files now in the inbox and stop; a later call resumes."""
+                 checkpoint_root: str, max_files_per_trigger: int | None = None) -> None:
+    """Land the table's files now in the inbox and stop; a later call resumes.
+
+    A micro-batch may hold many files: each row carries its own file's load time and path, so
+    batching files together changes nothing in the result."""
     source = RAW_TO_SOURCE[raw_name]
     columns = [f.name for f in target.fields if f.name not in LINEAGE_COLUMNS]
+    reader = spark.readStream.schema(text_schema(columns)).option("mode", "FAILFAST")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = (
-        spark.readStream.schema(text_schema(columns))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("mode", "FAILFAST")
-        .json(f"{inbox.rstrip('/')}/*/{source}-*.ndjson/*.json")
+        reader.json(f"{inbox.rstrip('/')}/*/{source}-*.ndjson/*.json")
     )
     typed = files.select(
         *typed_columns(target),
