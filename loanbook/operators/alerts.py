@@ -219,18 +219,22 @@ def run_summary(spark: SparkSession, as_of: dt.date, candidates: int, appended:
 def daily_alert_run(tables: Tables, log_path: str, as_of: dt.date, run_at: dt.datetime | None = None,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Build the day's candidate events, drop keys already logged, append the rest to the event
-    log at ``log_path`` and return the run totals. A rerun for the same day appends nothing."""
-    from pyspark.sql import Observation
+    log at ``log_path`` and return the run totals. A rerun for the same day appends nothing.
 
+    The day's candidates (at most one row per open loan and event type) are stored once, in the
+    session's checkpoint folder when one is set, so counting and appending read the same rows.
+    """
     spark = tables.spark
     run_at = run_at or dt.datetime.combine(as_of, dt.time(9, 0), tzinfo=dt.timezone.utc)
     candidates = candidate_events(tables, as_of, policy)
     logged = logged_keys_of_day(spark.read.parquet(log_path), as_of)
-    flagged = candidates.join(logged, candidates["idempotency_key"] == logged["_logged"], "left").withColumn(
-        "_new", F.col("_logged").isNull()
+    flagged = candidates.join(logged, candidates["idempotency_key"] == logged["_logged"], "left").select(
+        "idempotency_key", "contract_id", "event_type", "payload", F.col("_logged").isNull().alias("_new")
     )
-    totals = Observation(f"alert_run_{as_of.isoformat()}_{run_at.timestamp()}")
-    flagged = flagged.observe(totals, F.count(F.lit(1)).alias("candidates"), F.count_if("_new").alias("appended"))
-    append_events(event_rows(flagged.where(F.col("_new")).drop("_logged", "_new"), run_at), log_path)
-    got = totals.get
-    return run_summary(spark, as_of, int(got.get("candidates", 0)), int(got.get("appended", 0)))
+    if spark.sparkContext.getCheckpointDir():
+        flagged = flagged.checkpoint(eager=True)
+    else:
+        flagged = flagged.cache()
+    totals = flagged.agg(F.count(F.lit(1)).alias("candidates"), F.count_if("_new").alias("appended")).first()
+    append_events(event_rows(flagged.where(F.col("_new")).drop("_new"), run_at), log_path)
+    return run_summary(spark, as_of, int(totals["candidates"]), int(totals["appended"]))
