@@ -44,7 +44,7 @@ def raw_schema_from_fingerprint(source_columns: DataFrame, run_date: dt.date) ->
     """Typed raw schema of every table measured on ``run_date``: its columns in position order,
     then the two required lineage columns. An unknown type code fails the job, naming the table,
     column and code."""
-    day = source_columns.where(F.col("run_date") == date_lit(run_date))
+    day = source_columns.where(F.col("run_date") == date_lit(run_date)).distinct()
     typ = spark_type(F.col("type_code"), F.col("scale"))
     checked = F.when(
         typ.isNull(),
@@ -74,6 +74,8 @@ def raw_schema_from_fingerprint(source_columns: DataFrame, run_date: dt.date) ->
 def fingerprint_drift(source_columns: DataFrame) -> DataFrame:
     """Every difference between each later run day's fingerprint and the first day's, position by
     position (NULL equals NULL); a baseline table missing on a day gives one 'empty' row."""
+    # A fingerprint row may have been stored twice; copies are identical.
+    source_columns = source_columns.distinct()
     first = source_columns.select(F.min("run_date")).scalar()
     cols = ["column_name", "type_code", "length", "scale"]
     base = source_columns.where(F.col("run_date") == first).select(
@@ -153,7 +155,7 @@ def landing_type_guard(source_columns: DataFrame, targets: Mapping[str, T.Struct
         spark_type(F.col("type_code"), F.col("scale")),
         F.concat(F.lit("UNKNOWN("), F.col("type_code").cast("string"), F.lit(")")),
     )
-    per_day = source_columns.groupBy("run_date").agg(
+    per_day = source_columns.distinct().groupBy("run_date").agg(
         F.collect_list(
             F.struct(raw_table_name(F.col("table_name")).alias("t"), F.lower(F.col("column_name")).alias("c"), typ.alias("y"))
         ).alias("_fp")
