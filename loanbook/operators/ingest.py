@@ -132,4 +132,7 @@ def append_loans_raw(rows: DataFrame, target: str) -> int:
     typed = rows.select(*expected)
     observed = Observation("loans_raw_append")
     typed.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
-    return int(observed.get["rows"])
+    try:
+        return int(observed.get["rows"])
+    except Exception:  # an empty write may leave the observation without a row
+        return int(typed.count())

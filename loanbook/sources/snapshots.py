@@ -29,6 +29,15 @@ class SnapshotError(RuntimeError):
     """A snapshot cannot be extracted or landed; nothing was written."""
 
 
+def observed_rows(observation: Observation, name: str, written) -> int:
+    """Rows counted by an observation on a write; when the write produced no metrics (an empty
+    result), count the written output instead."""
+    try:
+        return int(observation.get[name])
+    except Exception:  # an empty write may leave the observation without a row
+        return int(written().count())
+
+
 def _type_of(code: int, scale: int | None) -> str:
     s = scale or 0
     if code in (7, 8) or (code == 16 and s == 0):
@@ -96,7 +105,7 @@ def extract_snapshot(tables: Tables, run_date: dt.date, target_root: str) -> Dat
             .option("ignoreNullFields", "false")
             .json(path)
         )
-        results.append((source_name, int(observed.get["lines"]), len(cols)))
+        results.append((source_name, observed_rows(observed, "lines", lambda p=path: spark.read.text(p)), len(cols)))
     return spark.createDataFrame(results, "table_name string, lines bigint, keys bigint")
 
 
@@ -198,7 +207,10 @@ def land_snapshot(
             .partitionBy("snapshot_date")
             .parquet(f"{raw_root.rstrip('/')}/{raw_name}")
         )
-        results.append((raw_name, int(observed.get["rows"]), loaded_at))
+        landed = f"{raw_root.rstrip('/')}/{raw_name}"
+        results.append((raw_name, observed_rows(
+            observed, "rows", lambda p=landed: spark.read.parquet(p).where(F.col("snapshot_date") == F.lit(day).cast("date"))
+        ), loaded_at))
     fs, marker = _fs(spark, f"{raw_root.rstrip('/')}/_landed/{day}")
     fs.create(marker, True).close()
     return spark.createDataFrame(results, "table_name string, rows_landed bigint, loaded_at timestamp")
