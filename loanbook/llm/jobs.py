@@ -5,16 +5,59 @@ They apply the operators of this package, with production settings, to every row
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanbook.llm.byte_bpe import decode_tokens, encode_texts, read_ranks, token_digests
+from loanbook.llm.decontamination import find_contamination
 from loanbook.llm.jaccard_join import near_duplicate_classes
+from loanbook.llm.pseudonyms import pseudonymise_texts
 from loanbook.llm.toxicity import fit_severity, score_severity
 
+#: Used when the environment names no key of its own; pseudonyms made with it can be turned back by anyone.
+DEFAULT_KEY = "loanbook"
+
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def pseudonym_key() -> bytes:
+    """The secret of the pseudonyms, from the environment variable PSEUDONYM_KEY."""
+    return os.environ.get("PSEUDONYM_KEY", DEFAULT_KEY).encode()
+
+
+def vocabulary(folder: str | None = None) -> list[bytes]:
+    """The tokens of the byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of the token ids of every document, and the digest of what they decode to."""
+    ranks = vocabulary()
+    return token_digests(decode_tokens(encode_texts(read(spark, root, "documents"), ranks), ranks))
+
+
+def pseudonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data replaced by format-preserving pseudonyms."""
+    return pseudonymise_texts(read(spark, root, "documents"), pseudonym_key())
+
+
+def contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, and of which items."""
+    found = find_contamination(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents that share at least 90 % of their three-word shingles."""
     return near_duplicate_classes(read(spark, root, "documents"))
