@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.byte_bpe import decode_tokens, encode_texts, read_ranks, token_digests
 from loanbook.llm.decontamination import find_contamination
 from loanbook.llm.jaccard_join import near_duplicate_classes
+from loanbook.llm.language_id import fit_language_model, held_out, predict_language
+from loanbook.llm.perplexity import assess_quality, fit_perplexity
 from loanbook.llm.pseudonyms import pseudonymise_texts
 from loanbook.llm.toxicity import fit_severity, score_severity
 
@@ -34,6 +36,19 @@ def vocabulary(folder: str | None = None) -> list[bytes]:
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, and whether the plain rules and its language's perplexity band keep it."""
+    documents = read(spark, root, "documents")
+    return assess_quality(documents, fit_perplexity(documents))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a network that has not seen those marked ``held_out``."""
+    documents = read(spark, root, "documents")
+    found = predict_language(documents, fit_language_model(documents))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of the token ids of every document, and the digest of what they decode to."""
     ranks = vocabulary()
