@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import decode_tokens, encode_texts, read_ranks, token_digests
 from loanbook.llm.decontamination import find_contamination
+from loanbook.llm.hilbert_shards import hilbert_shards
 from loanbook.llm.jaccard_join import near_duplicate_classes
 from loanbook.llm.language_id import fit_language_model, held_out, predict_language
 from loanbook.llm.perplexity import assess_quality, fit_perplexity
@@ -78,6 +79,12 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_classes(read(spark, root, "documents"))
 
 
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in forty shards of equal numbers of rows, along a curve through language, source and size."""
+    found = hilbert_shards(read(spark, root, "documents"), shards=40)
+    return found.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
 def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Expected toxicity severity of every document, by a model fitted on the labelled ones."""
     documents = read(spark, root, "documents")
