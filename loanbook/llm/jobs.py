@@ -5,18 +5,21 @@ They apply the operators of this package, with production settings, to every row
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import decode_tokens, encode_texts, read_ranks, token_digests
+from loanbook.llm.capture_index import look_up, write_archives, write_index
 from loanbook.llm.decontamination import find_contamination
 from loanbook.llm.hilbert_shards import hilbert_shards
 from loanbook.llm.jaccard_join import near_duplicate_classes
 from loanbook.llm.language_id import fit_language_model, held_out, predict_language
 from loanbook.llm.perplexity import assess_quality, fit_perplexity
 from loanbook.llm.pseudonyms import pseudonymise_texts
+from loanbook.llm.storage import shared_folder
 from loanbook.llm.toxicity import fit_severity, score_severity
 
 #: Used when the environment names no key of its own; pseudonyms made with it can be turned back by anyone.
@@ -61,6 +64,15 @@ def pseudonyms(spark: SparkSession, root: str) -> DataFrame:
     return pseudonymise_texts(read(spark, root, "documents"), pseudonym_key())
 
 
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archives every page, then looks all of them up again in the capture index and reads their records."""
+    pages = read(spark, root, "pages")
+    folder = shared_folder(spark, "archives")
+    date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    index = write_index(write_archives(pages, folder, date), folder)
+    return look_up(pages, index, folder).drop("payload").withColumnRenamed("page", "page_id")
+
+
 def contamination(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold ten consecutive words of a benchmark item, and of which items."""
     found = find_contamination(read(spark, root, "documents"), read(spark, root, "benchmark"))
