@@ -1,10 +1,10 @@
-"""Exact near-duplicate classes of documents by the Jaccard similarity of their word shingles.
+"""Near-duplicate classes of documents by the Jaccard similarity of their word shingles.
 
-Comparing all pairs is out of reach, so the work is narrowed in three exact steps:
+Comparing all pairs is out of reach, so the work is narrowed in three steps:
 
 1. Documents with equal shingle sets form one class and are compared once.
-2. Sets that reach the similarity differ in few shingles. Hash space is cut into more buckets than that, so two such
-   sets agree in every shingle of at least one bucket. Sets that share a bucket's content form a cluster of suspects.
+2. Every set gets min-hash signatures, so many that two sets of the wanted similarity have one in common but for a
+   chance of 1e-15. Sets that share a signature form a cluster of suspects.
 3. Each cluster is searched with inverted lists (T-occurrence search, DivideSkip): the short lists of a set's shingles
    are merged, the long ones are only probed by binary search for the sets the merge brought up.
 
@@ -14,6 +14,7 @@ A cluster too large for one task is cut into chunks, and every pair of chunks is
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.arrow_map import column, map_texts
 from loanbook.llm.components import connected_components
 from loanbook.llm.storage import stored
-from loanbook.llm.words import SPACED, Texts, find_words, hash_spans, hash_windows, lower_ascii, mix
+from loanbook.llm.words import SPACED, Texts, find_words, hash_spans, hash_windows, lower_ascii, mix, text_slices
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class JoinSettings:
     #: Words in a shingle.
     shingle_words: int = 3
     #: Shingles that one search task holds at a time, give or take a document.
-    task_shingles: int = 4_000_000
+    task_shingles: int = 2_000_000
 
 
 def shingle_sets(part: Texts, shingle_words: int) -> Iterator[np.ndarray]:
@@ -51,43 +52,28 @@ def shingle_sets(part: Texts, shingle_words: int) -> Iterator[np.ndarray]:
             yield hash_windows(hashes[first:last], last - first) if last > first else windows[:0]
 
 
-def most_differing(size: int, percent: int) -> int:
-    """In how many shingles two linked sets can differ when the larger one has ``size``."""
-    return 2 * size * (100 - percent) // (100 + percent)
+class Signatures:
+    """Min-hash signatures: each combines the smallest values that a few hash functions give the shingles of a set."""
 
-
-class _Buckets:
-    """Signatures of the parts of a set, by the class of sizes that its partner may be in."""
-
-    #: Buckets beyond those that linked sets can differ in. With more empty buckets than this, they count as equal too.
-    SPARE = 1
+    FUNCTIONS = 4
+    CHANCE_OF_MISS = 1e-15
 
     def __init__(self, percent: int) -> None:
-        self.percent = percent
-        first = next(n for n in range(1, 1 << 20) if most_differing(n, percent) > 0)
-        self.bounds = [first]  # smaller sets can only be linked with equal ones
-        self.edges: list[np.ndarray] = []
-
-    def _grow(self, size: int) -> None:
-        while self.bounds[-1] <= size:
-            self.bounds.append(self.bounds[-1] * 3 // 2 + 1)
-            count = most_differing(self.bounds[-1] - 1, self.percent) + 1 + self.SPARE
-            self.edges.append(np.array([-(-(k << 64) // count) for k in range(count)], dtype=np.uint64))
-
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        size = len(shingles)
-        largest = size * 100 // self.percent
-        self._grow(largest)
-        found = []
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
-        for k, (low, high, edges) in enumerate(zip(self.bounds[:-1], self.bounds[1:], self.edges)):
-            if low <= largest and size < high:  # the larger set of a pair can be of this class
-                at = np.append(np.searchsorted(shingles, edges), size)
-                sums = total[at[1:]] - total[at[:-1]]
-                full = at[1:] > at[:-1]
-                names = mix(sums + mix(np.arange(len(edges), dtype=np.uint64) + np.uint64(k << 32)))
-                found.append(names[full] if len(full) - full.sum() <= self.SPARE else names)
-        return np.concatenate(found) if found else shingles[:0]
+        agree = (percent / 100) ** self.FUNCTIONS
+        self.count = math.ceil(math.log(self.CHANCE_OF_MISS) / math.log(1 - agree)) if agree < 1 else 1
+        seeds = mix(np.arange(1, self.count * self.FUNCTIONS + 1, dtype=np.uint64))
+        self.factors = (seeds | np.uint64(1))[:, None]
+        self.places = mix(np.arange(self.count, dtype=np.uint64) + np.uint64(1 << 32))
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        step = max(1, 500_000 // len(shingles))
+        least = np.concatenate(
+            [(self.factors[k : k + step] * shingles).min(axis=1) for k in range(0, len(self.factors), step)]
+        ).reshape(self.count, self.FUNCTIONS)
+        found = self.places
+        for k in range(self.FUNCTIONS):
+            found = mix(found ^ least[:, k])
+        return found
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -167,18 +153,14 @@ def near_duplicate_classes(
     A text without words has no shingles and is linked with nothing. A row without an id is linked with nothing and
     keeps a null component.
     """
-    buckets = _Buckets(settings.percent)
+    signatures = Signatures(settings.percent)
 
     def describe(part: Texts) -> list:
-        sizes, digests, signatures = [], [], []
-        for shingles in shingle_sets(part, settings.shingle_words):
-            sizes.append(len(shingles))
-            digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            signatures.append(buckets.signatures(shingles).view(np.int64))
+        sets = list(shingle_sets(part, settings.shingle_words))
         return [
-            pa.array(sizes, pa.int64()),
-            pa.array(digests, pa.binary()),
-            pa.array(signatures, pa.list_(pa.int64())),
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]),
+            pa.array([signatures.of(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
         ]
 
     described = stored(
@@ -193,9 +175,9 @@ def near_duplicate_classes(
     parts = single.select("id", F.explode("signatures").alias("part"))
     shared = parts.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
     suspects = parts.join(shared.select("part", "first"), "part").where("id <> first").select("id", "first").distinct()
-    clusters = connected_components(suspects)
+    clusters = connected_components(suspects).join(known.select("id", "size").distinct(), F.col("node") == F.col("id"))
 
-    links = _search_clusters(documents, clusters, settings, id_column, text_column)
+    links = _search_clusters(documents, clusters.select("id", "size", "component"), settings, id_column, text_column)
     found = connected_components(links)
     classes = (
         equal.join(found, equal["id"] == found["node"], "left")
@@ -213,49 +195,41 @@ def _search_clusters(
     documents: DataFrame, clusters: DataFrame, settings: JoinSettings, id_column: str, text_column: str
 ) -> DataFrame:
     """Links that join the similar sets within each cluster: pairs of ids, one fewer than a group has members."""
-    ids = documents.schema[id_column].dataType
-
-    def sets(part: Texts) -> list:
-        found = list(shingle_sets(part, settings.shingle_words))
-        return [pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())]
-
-    texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text")).join(
-        clusters, F.col("id") == F.col("node"), "left_semi"
-    )
-    members = stored(
-        map_texts(texts, "id", "text", sets, "size bigint, shingles binary").join(
-            clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id"
-        ),
-        "suspects",
-    )
-    sizes = members.groupBy("cluster").agg(F.sum("size").alias("total"))
-    small = sizes.where(F.col("total") <= settings.task_shingles).agg(F.sum("total")).first()[0] or 0
-    bins = max(1, 2 * small // settings.task_shingles)
-    # half a task's shingles a chunk, as every pair of chunks meets in a task
-    chunked = members.join(sizes, "cluster").withColumn(
-        "chunks",
-        F.when(F.col("total") <= settings.task_shingles, 1).otherwise(
-            F.ceil(2 * F.col("total") / settings.task_shingles)
-        ).cast("int"),
-    )
+    ids = documents.schema[id_column].dataType.simpleString()
+    most = settings.task_shingles
+    clusters = stored(clusters.withColumnRenamed("component", "cluster"), "clusters")
+    sizes = clusters.groupBy("cluster").agg(F.sum("size").alias("total"))
+    small = sizes.where(F.col("total") <= most).agg(F.sum("total")).first()[0] or 0
+    bins = max(1, 2 * small // most)
+    # a chunk has half a task's shingles, as every pair of chunks meets in a task
+    chunks = F.when(F.col("total") <= most, 1).otherwise(F.ceil(2 * F.col("total") / most)).cast("int")
     own = F.pmod(F.hash("id"), F.col("chunks"))
-    blocks = F.when(F.col("chunks") == 1, F.array(F.struct(
+    together = F.array(F.struct(
         F.lit(None).cast(ids).alias("cluster"), F.pmod(F.hash("cluster"), F.lit(bins)).alias("a"), F.lit(-1).alias("b")
-    ))).otherwise(F.transform(
+    ))
+    pairs = F.transform(
         F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), own),
         lambda other: F.struct(F.col("cluster"), F.least(own, other).alias("a"), F.greatest(own, other).alias("b")),
-    ))
+    )
+    places = stored(
+        clusters.join(sizes, "cluster").withColumn("chunks", chunks)
+        .select(F.col("id").alias("member"), F.when(F.col("chunks") == 1, together).otherwise(pairs).alias("blocks")),
+        "blocks",
+    )
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         names = table.column("id").combine_chunks()
-        labels = link_sets([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], settings.percent)
+        sets = [s for part in text_slices(table.column("text")) for s in shingle_sets(part, settings.shingle_words)]
+        labels = link_sets(sets, settings.percent)
         _, first, group = np.unique(labels, return_index=True, return_inverse=True)
         linked = np.flatnonzero(first[group] != np.arange(len(labels)))
         return pa.table({"a": names.take(pa.array(linked)), "b": names.take(pa.array(first[group][linked]))})
 
     return (
-        chunked.select("id", "shingles", F.explode(blocks).alias("block"))
+        documents.select(column(id_column).alias("id"), column(text_column).cast("string").alias("text"))
+        .join(places, F.col("id") == F.col("member"))
+        .select("id", "text", F.explode("blocks").alias("block"))
         .groupBy("block")
-        .applyInArrow(search, f"a {ids.simpleString()}, b {ids.simpleString()}")
+        .applyInArrow(search, f"a {ids}, b {ids}")
     )
