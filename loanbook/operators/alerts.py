@@ -18,6 +18,7 @@ from loanbook.functions.status import date_lit, loan_status, offset_days
 from loanbook.functions.time import utc_date
 from loanbook.operators.loans import canonical_loans
 from loanbook.policy import DEFAULT_POLICY, Policy
+from loanbook.storage import settled
 from loanbook.sources.tables import RAW_TABLE_KEYS, Tables
 
 # Day-offset rules of the lifecycle messages: (first offset, last offset, event type, kind,
@@ -111,7 +112,7 @@ def logged_keys_of_day(log: DataFrame, day: dt.date) -> DataFrame:
     can equal)."""
     return log.where(F.col("idempotency_key").contains("|" + day.isoformat())).select(
         F.col("idempotency_key").alias("_logged")
-    )
+    ).distinct()
 
 
 def new_events(candidates: DataFrame, log: DataFrame, day: dt.date) -> DataFrame:
@@ -125,7 +126,7 @@ def event_rows(new: DataFrame, run_at: dt.datetime, actor: str = "system") -> Da
     the actor and the payload; partition column ``event_date``."""
     ts = F.to_timestamp(F.lit(run_at.isoformat()))
     return new.select(
-        F.concat(F.lit("evt-"), F.substring(F.sha2(F.concat_ws("|", "idempotency_key", F.lit(run_at.isoformat())), 256), 1, 16))
+        F.concat(F.lit("evt-"), F.sha2(F.concat_ws("|", "idempotency_key", F.lit(run_at.isoformat())), 256))
         .alias("event_id"),
         ts.alias("timestamp"),
         "contract_id",
@@ -139,7 +140,7 @@ def event_rows(new: DataFrame, run_at: dt.datetime, actor: str = "system") -> Da
 def append_events(rows: DataFrame, log_path: str) -> None:
     """Append to the event log, partitioned by event date and clustered by contract."""
     (
-        rows.repartition("event_date")
+        rows.hint("rebalance", "event_date")
         .sortWithinPartitions("event_date", "contract_id")
         .write.mode("append")
         .partitionBy("event_date")
@@ -216,25 +217,28 @@ def run_summary(spark: SparkSession, as_of: dt.date, candidates: int, appended:
     )
 
 
+def pending_events(tables: Tables, log_path: str, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The day's candidate events with ``_new``, false where the log at ``log_path`` has the key. They are stored once
+    (at most one row per open loan and event type), so that counting and appending read the same rows."""
+    candidates = candidate_events(tables, as_of, policy)
+    logged = logged_keys_of_day(tables.spark.read.parquet(log_path), as_of)
+    return settled(
+        candidates.join(logged, candidates["idempotency_key"] == logged["_logged"], "left").select(
+            "idempotency_key", "contract_id", "event_type", "payload", F.col("_logged").isNull().alias("_new")
+        )
+    )
+
+
+def append_pending(pending: DataFrame, log_path: str, as_of: dt.date, run_at: dt.datetime | None = None) -> DataFrame:
+    """Append the new events among ``pending`` to the log and return the run totals."""
+    run_at = run_at or dt.datetime.combine(as_of, dt.time(9, 0), tzinfo=dt.timezone.utc)
+    totals = pending.agg(F.count(F.lit(1)).alias("candidates"), F.count_if("_new").alias("appended")).first()
+    append_events(event_rows(pending.where(F.col("_new")).drop("_new"), run_at), log_path)
+    return run_summary(pending.sparkSession, as_of, int(totals["candidates"]), int(totals["appended"]))
+
+
 def daily_alert_run(tables: Tables, log_path: str, as_of: dt.date, run_at: dt.datetime | None = None,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Build the day's candidate events, drop keys already logged, append the rest to the event
-    log at ``log_path`` and return the run totals. A rerun for the same day appends nothing.
-
-    The day's candidates (at most one row per open loan and event type) are stored once, in the
-    session's checkpoint folder when one is set, so counting and appending read the same rows.
-    """
-    spark = tables.spark
-    run_at = run_at or dt.datetime.combine(as_of, dt.time(9, 0), tzinfo=dt.timezone.utc)
-    candidates = candidate_events(tables, as_of, policy)
-    logged = logged_keys_of_day(spark.read.parquet(log_path), as_of)
-    flagged = candidates.join(logged, candidates["idempotency_key"] == logged["_logged"], "left").select(
-        "idempotency_key", "contract_id", "event_type", "payload", F.col("_logged").isNull().alias("_new")
-    )
-    if spark.sparkContext.getCheckpointDir():
-        flagged = flagged.checkpoint(eager=True)
-    else:
-        flagged = flagged.cache()
-    totals = flagged.agg(F.count(F.lit(1)).alias("candidates"), F.count_if("_new").alias("appended")).first()
-    append_events(event_rows(flagged.where(F.col("_new")).drop("_new"), run_at), log_path)
-    return run_summary(spark, as_of, int(totals["candidates"]), int(totals["appended"]))
+    log at ``log_path`` and return the run totals. A rerun for the same day appends nothing."""
+    return append_pending(pending_events(tables, log_path, as_of, policy), log_path, as_of, run_at)

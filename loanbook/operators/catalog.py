@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.storage import settled
 from loanbook.functions.parsing import parse_liquidity, parse_money, parse_ratio
 from loanbook.functions.text import strip_ws
 
@@ -181,15 +182,13 @@ def merge_catalog(sheet: DataFrame, upload: str) -> DataFrame:
 
 
 def settle(catalog: DataFrame) -> DataFrame:
-    """Materialise a merged catalog once per job when the session names a checkpoint folder.
+    """Materialise a merged catalog once per job.
 
     The catalog is small (bounded by the uploaded sheets), but its plan (cell parsing, header
     checks, overlay) is wide; jobs that look it up several times then reuse one stored copy
     instead of re-planning and re-running the parse for every lookup.
     """
-    if catalog.sparkSession.sparkContext.getCheckpointDir():
-        return catalog.checkpoint(eager=True)
-    return catalog
+    return settled(catalog)
 
 
 def list_catalog(catalog: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loanbook.operators.current import current_contracts
 from loanbook.operators.loans import EXTENSION_PAYMENT_KIND
 from loanbook.sources.tables import Tables
+from loanbook.storage import settled
 
 DEFAULT_CAP = 10
 # Deeper walks than this many doubling levels are cut from their lineage at each level.
@@ -28,18 +29,17 @@ def resolve_pointers(contracts: DataFrame) -> DataFrame:
     """``(contract_id, id_prev_contract, next_id)``: ``next_id`` is the predecessor when it is a
     current contract, else NULL."""
     ids = contracts.select(F.col("contract_id").alias("next_id"))
-    return contracts.select("contract_id", "id_prev_contract").join(
+    pointers = contracts.select("contract_id", "id_prev_contract")
+    # most loans have no predecessor; joined, they would all meet in one partition
+    first = pointers.where(F.col("id_prev_contract").isNull()).withColumn("next_id", F.lit(None).cast("bigint"))
+    return pointers.where(F.col("id_prev_contract").isNotNull()).join(
         ids, F.col("id_prev_contract") == F.col("next_id"), "left"
-    )
+    ).unionByName(first)
 
 
 def _maybe_checkpoint(df: DataFrame, level: int) -> DataFrame:
-    """Cut lineage of a deep walk when the session names a checkpoint folder."""
-    if level < _LEVELS_BEFORE_CHECKPOINT:
-        return df
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    """Cut the lineage of a deep walk."""
+    return df if level < _LEVELS_BEFORE_CHECKPOINT else settled(df)
 
 
 def _compose(left: DataFrame, jump: DataFrame, span: int) -> DataFrame:
@@ -148,7 +148,7 @@ def dangling_renewals(tables: Tables) -> DataFrame:
     known = contracts.select(F.col("contract_id").alias("_known"))
     paid = tables.raw_operations.where(F.col("op_vid") == EXTENSION_PAYMENT_KIND).select(
         F.col("deposit_id").alias("_paid")
-    )
+    ).distinct()
     out = (
         contracts.where(F.col("id_prev_contract").isNotNull())
         .join(known, F.col("id_prev_contract") == F.col("_known"), "left_anti")

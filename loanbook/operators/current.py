@@ -17,10 +17,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanbook.sources.tables import RAW_TABLE_KEYS, Tables
 
 
+def _fixed_width(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.NumericType, T.DateType, T.TimestampType, T.BooleanType))
+
+
 def latest_per_key(
     df: DataFrame,
     keys: str | Sequence[str],
@@ -40,6 +45,9 @@ def latest_per_key(
         not_null = not_null & F.col(k).isNotNull()
     if not carried:
         return df.where(not_null).select(*keys).distinct()
+    if all(_fixed_width(df.schema[c].dataType) for c in carried):
+        # rows tied on the order are copies, so each column can be picked by itself; that lets Spark hash, not sort
+        return df.where(not_null).groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in carried])
     row = F.struct(*[F.col(c) for c in carried])
     return (
         df.where(not_null)

@@ -268,7 +268,7 @@ def active_with_operation(tables: Tables, kinds: Sequence[int] = (0,)) -> DataFr
     if not kinds:
         raise ValueError("active_with_operation needs at least one operation kind")
     loans = _open_loans(tables, [])
-    ops = tables.raw_operations.where(F.col("op_vid").isin(*kinds)).select(F.col("deposit_id"))
+    ops = tables.raw_operations.where(F.col("op_vid").isin(*kinds)).select(F.col("deposit_id")).distinct()
     hit = loans.join(ops, loans["contract_id"] == ops["deposit_id"], "left_semi")
     return hit.agg(F.count(F.lit(1)).alias("loans")).select(
         F.array(*[F.lit(k).cast("bigint") for k in kinds]).alias("kinds"), "loans"
@@ -316,7 +316,7 @@ def attribute_duplicates(tables: Tables, field: int = 12) -> DataFrame:
 def orphan_attributes(tables: Tables, field: int = 12) -> DataFrame:
     """Non-blank values of a field whose item is in no load of the item table."""
     values = _non_blank_values(tables, field)
-    items = tables.raw_subjects.select(F.col("id").alias("_item"))
+    items = tables.raw_subjects.select(F.col("id").alias("_item")).distinct()
     orphans = values.join(items, values["id_obj"] == items["_item"], "left_anti")
     return orphans.agg(F.count(F.lit(1)).alias("orphans"))
 

@@ -18,6 +18,17 @@ def catalog_import(spark: SparkSession, root: str, upload: str = DEFAULT_UPLOAD)
     return merged_catalog(spark, root, upload).select(*catalog.CATALOG_COLUMNS)
 
 
+def import_catalog(spark: SparkSession, root: str, target: str, upload: str = DEFAULT_UPLOAD) -> DataFrame:
+    """Write the merged catalog to ``<target>/vehicle_catalog`` and the upload's refused lines, each with its reason, to
+    ``<target>/refused_lines``; returns the stored catalog.
+
+    An upload with a wrong header or without an accepted line changes nothing: the catalog is then that of the defaults,
+    and the refusals say why."""
+    catalog_rejections(spark, root, upload).write.mode("overwrite").parquet(f"{target}/refused_lines")
+    catalog_import(spark, root, upload).write.mode("overwrite").parquet(f"{target}/vehicle_catalog")
+    return spark.read.parquet(f"{target}/vehicle_catalog")
+
+
 def catalog_rejections(spark: SparkSession, root: str, upload: str = DEFAULT_UPLOAD) -> DataFrame:
     """Lines of an upload that the import refuses, with line number and reason."""
     return catalog.catalog_rejections(Tables(spark, root).catalog_sheet, upload)

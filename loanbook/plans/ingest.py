@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import ingest
 from loanbook.plans.common import DEFAULT_LOGGED_DAY, DEFAULT_NOW
-from loanbook.sources import fingerprint
+from loanbook.sources import fingerprint, snapshots
 from loanbook.sources.tables import RAW_TABLE_KEYS, Tables
 
 
@@ -37,3 +37,13 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def map_contracts_to_loans(spark: SparkSession, root: str, loaded_at: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """The newest contract snapshot as loans_raw rows."""
     return ingest.map_contracts(ingest.latest_load_rows(Tables(spark, root).raw_contracts), loaded_at)
+
+
+def append_contracts_to_loans(spark: SparkSession, root: str, target: str, loaded_at: dt.datetime = DEFAULT_NOW) -> int:
+    """Append the newest contract snapshot to the loans_raw table at ``target``; returns the appended rows."""
+    return ingest.append_loans_raw(map_contracts_to_loans(spark, root, loaded_at), target)
+
+
+def gated_extraction(spark: SparkSession, root: str, target: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Extract a snapshot for every day of a range, both ends included, unless the source's columns changed that day."""
+    return snapshots.extract_days(Tables(spark, root), first_day, last_day, target)

@@ -2,25 +2,23 @@
 
 A snapshot is ``<root>/<run_date>/<TABLE>.ndjson`` (a Spark JSON dataset: one JSON object per
 line, upper-case keys, ISO dates and timestamps, decimals as quoted text, NULLs written out).
-Landing reads keys in their upper-case form as text and casts them exactly, after a type guard
-over every table; nothing is written unless every table passes, and a completion marker is
-published last. Landed tables are partitioned by snapshot date, so a rerun of a date replaces
-that date's rows (dynamic partition overwrite) instead of duplicating them.
+Landing reads keys in their upper-case form as text and casts them exactly, into a staging folder;
+nothing is published unless every table passes, and a completion marker comes last. Landed tables
+are partitioned by snapshot date, so a rerun of a date replaces that date's rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.functions.time import utc_date
 from loanbook.operators.current import latest_per_key
-from loanbook.sources.fingerprint import KNOWN_TYPE_CODES, target_pairs
-from loanbook.sources.tables import LINEAGE_COLUMNS, RAW_TABLE_KEYS, RAW_TO_SOURCE, Tables
+from loanbook.sources.fingerprint import KNOWN_TYPE_CODES, fingerprint_drift
+from loanbook.sources.tables import RAW_TABLE_KEYS, RAW_TO_SOURCE, Tables
 
 SOURCE_TO_RAW = {v: k for k, v in RAW_TO_SOURCE.items()}
 
@@ -74,22 +72,30 @@ def _as_json_value(col: F.Column, spark_type: str) -> F.Column:
     return col
 
 
-def extract_snapshot(tables: Tables, run_date: dt.date, target_root: str) -> DataFrame:
+def extract_snapshot(tables: Tables, run_date: dt.date, target_root: str, drift_gate: bool = False) -> DataFrame:
     """Write the stand-in source (current rows as of the end of ``run_date``) of every table in
     the day's fingerprint, with exactly the fingerprint's columns; returns per table the lines
-    written and keys per line. An unknown type code stops the run before any file is written."""
+    written and keys per line. An unknown type code stops the run before any file is written; with
+    ``drift_gate``, so does any difference between the day's fingerprint and the first day's."""
     spark = tables.spark
+    if drift_gate:
+        day = F.lit(run_date.isoformat()).cast("date")
+        changes = fingerprint_drift(tables.source_columns).where(F.col("run_date") == day).orderBy("table_name", "position")
+        found = [f"{r['table_name']} {r['position']} {r['kind']}" for r in changes.take(20)]
+        if found:
+            raise SnapshotError(f"the source's columns changed on {run_date}, no table extracted: {'; '.join(found)}")
     fp = day_fingerprint(tables.source_columns, run_date)
     unknown = [(t, c, code) for t, cols in fp.items() for c, code, _ in cols if code not in KNOWN_TYPE_CODES]
     if unknown:
         t, c, code = unknown[0]
         raise SnapshotError(f"unknown type code {code} for {t}.{c}; no table extracted")
+    end = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     results = []
     for source_name, cols in sorted(fp.items()):
         raw_name = SOURCE_TO_RAW.get(source_name)
         if raw_name is None:
             continue
-        raw = getattr(tables, raw_name).where(utc_date(F.col("loaded_at")) <= F.lit(run_date.isoformat()).cast("date"))
+        raw = getattr(tables, raw_name).where(F.col("loaded_at") < F.lit(end).cast("timestamp"))
         current = latest_per_key(raw, RAW_TABLE_KEYS[raw_name])
         present = {c.lower() for c in current.columns}
         out_cols = []
@@ -109,12 +115,43 @@ def extract_snapshot(tables: Tables, run_date: dt.date, target_root: str) -> Dat
     return spark.createDataFrame(results, "table_name string, lines bigint, keys bigint")
 
 
+def extract_days(tables: Tables, first_day: dt.date, last_day: dt.date, target_root: str) -> DataFrame:
+    """Extract each day of the range whose fingerprint equals the first one on record.
+
+    Per day: ``outcome`` (``extracted`` or ``stopped``), the ``differences`` found, and the tables and lines written. On a
+    stopped day nothing is written; a day without a fingerprint differs in every table."""
+    spark = tables.spark
+    counts = fingerprint_drift(tables.source_columns).groupBy("run_date").count()
+    drift = {r["run_date"]: r["count"] for r in counts.where(F.col("run_date").between(first_day, last_day)).collect()}
+    measured = {r[0] for r in tables.source_columns.select("run_date").distinct().collect()}
+    baseline = F.col("run_date") == F.lit(min(measured)).cast("date")
+    known = tables.source_columns.where(baseline).select("table_name").distinct().count()
+    results = []
+    for n in range((last_day - first_day).days + 1):
+        day = first_day + dt.timedelta(days=n)
+        differences = drift.get(day, 0) if day in measured else known
+        if differences:
+            results.append((day, "stopped", differences, 0, 0))
+            continue
+        written = extract_snapshot(tables, day, target_root).agg(F.count("*"), F.sum("lines")).first()
+        results.append((day, "extracted", 0, written[0], written[1] or 0))
+    return spark.createDataFrame(
+        results, "run_date date, outcome string, differences bigint, tables bigint, lines bigint"
+    )
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def publish_marker(spark: SparkSession, path: str) -> None:
+    """An empty file that says that everything before it was written."""
+    fs, marker = _fs(spark, path)
+    fs.create(marker, True).close()
+
+
 def snapshot_dates(spark: SparkSession, root: str) -> list[str]:
     """Date directories under a snapshot root, oldest first."""
     fs, p = _fs(spark, root)
@@ -136,81 +173,89 @@ def snapshot_tables(spark: SparkSession, root: str, day: str) -> list[str]:
     return sorted(s.getPath().getName()[: -len(".ndjson")] for s in fs.listStatus(p) if s.getPath().getName().endswith(".ndjson"))
 
 
-def text_schema(columns: list[str]) -> T.StructType:
-    """Upper-case keys read as text, so quoted decimals and numbers both arrive exactly."""
-    return T.StructType([T.StructField(c.upper(), T.StringType(), True) for c in columns])
+def target_schema(columns: list[tuple[str, int, int | None]]) -> T.StructType:
+    """Typed schema of a raw table from its fingerprint: lower-case names, without the lineage columns."""
+    return T.StructType.fromDDL(", ".join(f"`{name.lower()}` {_type_of(code, scale)}" for name, code, scale in columns))
 
 
-def typed_columns(target: T.StructType) -> list[F.Column]:
-    """Cast text columns (upper-case names) to the target schema (lower-case names)."""
-    cols = []
-    for f in target.fields:
-        if f.name in LINEAGE_COLUMNS:
-            continue
-        src = F.col(f.name.upper())
-        if isinstance(f.dataType, T.TimestampType):
-            cols.append(F.to_timestamp(src).alias(f.name))
-        else:
-            cols.append(src.cast(f.dataType).alias(f.name))
-    return cols
+def typed_rows(lines: DataFrame, target: T.StructType) -> DataFrame:
+    """Types the JSON lines in column ``value``; other columns are kept. Blank lines are skipped.
+
+    A line that is no JSON object, one whose keys differ from the target's upper-case names, and a value that its type
+    cannot hold each fail the job that reads the result.
+    """
+    names = sorted(f.name.upper() for f in target.fields)
+    values = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+    kept = [c for c in lines.columns if c != "value"]
+    rows = lines.where(F.trim("value") != "").select(*kept, values.alias("_row"))
+    keys = F.array_sort(F.map_keys("_row"))
+    wanted = F.array(*map(F.lit, names)).cast("array<string>")
+    difference = F.concat(
+        F.lit("keys differ from the target; only in the file: "), F.array_join(F.array_except(keys, wanted), ", "),
+        F.lit("; only in the target: "), F.array_join(F.array_except(wanted, keys), ", "),
+    )
+    checked = F.when(keys == wanted, F.col("_row")).otherwise(F.raise_error(difference).cast("map<string, string>"))
+    rows = rows.withColumn("_row", checked)
+
+    def typed(field: T.StructField) -> F.Column:
+        text = F.col("_row").getItem(field.name.upper())
+        value = F.try_to_timestamp(text) if isinstance(field.dataType, T.TimestampType) else text.try_cast(field.dataType)
+        wrong = F.concat(F.lit(f"{field.name}: no {field.dataType.simpleString()}: "), text)
+        return F.when(text.isNull() | value.isNotNull(), value).otherwise(
+            F.raise_error(wrong).cast(field.dataType)
+        ).alias(field.name)
+
+    return rows.select(*(typed(f) for f in target.fields), *kept)
 
 
 def land_snapshot(
     spark: SparkSession,
     snapshot_root: str,
     source_columns: DataFrame,
-    targets: Mapping[str, T.StructType],
     raw_root: str,
     loaded_at: dt.datetime,
 ) -> DataFrame:
-    """Land the newest snapshot date into ``raw_root/<raw_table>`` (partitioned by
-    ``snapshot_date``), behind a type guard over every table; publishes
-    ``raw_root/_landed/<date>`` last. Returns per table the rows landed and the load time."""
+    """Land the newest snapshot date into ``raw_root/<raw_table>/snapshot_date=<date>``.
+
+    The target of each table is its fingerprint of that day. All tables are typed into a staging folder first, so a
+    missing table, a renamed key, a malformed line or a value of the wrong type leaves the raw layer as it was. Only
+    then are they published, each replacing what an earlier run landed for that date; the marker
+    ``raw_root/_landed/<date>`` comes last. Returns per table the rows landed and the load time."""
     dates = snapshot_dates(spark, snapshot_root)
     if not dates:
         raise SnapshotError(f"no snapshot date under {snapshot_root}")
     day = dates[-1]
-    fp = day_fingerprint(source_columns, dt.date.fromisoformat(day))
-    present = [t for t in snapshot_tables(spark, snapshot_root, day) if t in SOURCE_TO_RAW]
-    problems = []
-    for source_name in present:
-        raw_name = SOURCE_TO_RAW[source_name]
-        snap = {(c.lower(), _type_of(code, scale) if code in KNOWN_TYPE_CODES else f"UNKNOWN({code})")
-                for c, code, scale in fp.get(source_name, [])}
-        target = set(target_pairs(targets[raw_name]))
-        if snap != target:
-            problems.append(f"{source_name}: snapshot only {sorted(snap - target)}; target only {sorted(target - snap)}")
-    if problems:
-        raise SnapshotError("type guard failed, nothing landed: " + " | ".join(problems))
-    frames = {}
-    for source_name in present:
-        raw_name = SOURCE_TO_RAW[source_name]
-        target = targets[raw_name]
-        names = [c for c, _, _ in fp[source_name]]
-        path = f"{snapshot_root.rstrip('/')}/{day}/{source_name}.ndjson"
-        text = spark.read.schema(text_schema(names)).option("mode", "FAILFAST").json(path)
-        frames[raw_name] = (
-            text.select(*typed_columns(target), F.col("_metadata.file_path").alias("source_blob"))
-            .withColumn("loaded_at", F.to_timestamp(F.lit(loaded_at.isoformat())))
-            .withColumn("snapshot_date", F.lit(day).cast("date"))
+    listed = {t: cols for t, cols in day_fingerprint(source_columns, dt.date.fromisoformat(day)).items() if t in SOURCE_TO_RAW}
+    present = {t for t in snapshot_tables(spark, snapshot_root, day) if t in SOURCE_TO_RAW}
+    if not listed or present != set(listed):
+        raise SnapshotError(
+            f"nothing landed for {day}: only in the snapshot {sorted(present - set(listed))}; "
+            f"only in the fingerprint {sorted(set(listed) - present)}"
         )
-    # Parse every file before writing anything: a malformed line fails here, with nothing landed.
-    for raw_name, frame in frames.items():
-        frame.agg(F.count(F.lit(1))).collect()
+    unknown = [(t, c, code) for t, cols in listed.items() for c, code, _ in cols if code not in KNOWN_TYPE_CODES]
+    if unknown:
+        raise SnapshotError(f"nothing landed for {day}: unknown type codes {unknown}")
+    top = raw_root.rstrip("/")
+    staging = f"{top}/_staging/{day}-{uuid.uuid4().hex}"
+    fs, staged = _fs(spark, staging)
     results = []
-    for raw_name, frame in frames.items():
-        observed = Observation(f"land_{raw_name}_{day}")
-        (
-            frame.observe(observed, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date")
-            .parquet(f"{raw_root.rstrip('/')}/{raw_name}")
-        )
-        landed = f"{raw_root.rstrip('/')}/{raw_name}"
-        results.append((raw_name, observed_rows(
-            observed, "rows", lambda p=landed: spark.read.parquet(p).where(F.col("snapshot_date") == F.lit(day).cast("date"))
-        ), loaded_at))
-    fs, marker = _fs(spark, f"{raw_root.rstrip('/')}/_landed/{day}")
-    fs.create(marker, True).close()
+    try:
+        for source_name, columns in sorted(listed.items()):
+            lines = spark.read.text(f"{snapshot_root.rstrip('/')}/{day}/{source_name}.ndjson").select(
+                "value", F.lit(loaded_at).cast("timestamp").alias("loaded_at"), F.col("_metadata.file_path").alias("source_blob")
+            )
+            typed_rows(lines, target_schema(columns)).write.parquet(f"{staging}/{SOURCE_TO_RAW[source_name]}")
+        for source_name in sorted(listed):
+            raw_name = SOURCE_TO_RAW[source_name]
+            rows = spark.read.parquet(f"{staging}/{raw_name}")
+            results.append((raw_name, rows.count(), loaded_at))
+            rows.write.mode("overwrite").parquet(f"{top}/{raw_name}/snapshot_date={day}")
+    finally:
+        fs.delete(staged, True)
+    publish_marker(spark, f"{top}/_landed/{day}")
     return spark.createDataFrame(results, "table_name string, rows_landed bigint, loaded_at timestamp")
+
+
+def landed_rows(spark: SparkSession, raw_root: str, raw_name: str) -> DataFrame:
+    """Everything landed in one raw table, with the columns of all its days."""
+    return spark.read.option("mergeSchema", "true").parquet(f"{raw_root.rstrip('/')}/{raw_name}").drop("snapshot_date")

@@ -57,3 +57,9 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+    def with_tables(self, **tables: DataFrame) -> Tables:
+        """The same tables but for those given by name."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, **tables}
+        return other

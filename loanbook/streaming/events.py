@@ -69,7 +69,7 @@ def stream_new_events(spark: SparkSession, source_dir: str, sink_path: str, chec
                       max_files_per_trigger: int | None = None) -> None:
     """Run the event-log stream over the files now in ``source_dir`` and stop (available-now
     trigger); a later call resumes from ``checkpoint``."""
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", "36500d")  # late files count too
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source_dir)

@@ -1,44 +1,54 @@
 """Snapshot files landed as a stream: each new NDJSON file lands exactly once.
 
-Files arrive as ``<inbox>/<date>/<TABLE>-<time>.ndjson/`` (a JSON dataset of part files). Each table is one file stream whose
-checkpoint remembers the files already landed, so a restart neither repeats nor skips a file.
-A file's load time is its arrival time (file modification time) and its path is the lineage.
-Rows are typed exactly as batch landing types them.
+Files arrive as ``<inbox>/<TABLE>/date=<date>/load=<load time>/*.json``. Each table is one file stream whose checkpoint
+remembers the files already landed, so a restart neither repeats nor skips a file. The load time is read from the path,
+which a copy of the file keeps, and the path is the lineage. Rows are typed exactly as batch landing types them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.sources.snapshots import text_schema, typed_columns
+from loanbook.sources.snapshots import typed_rows
 from loanbook.sources.tables import LINEAGE_COLUMNS, RAW_TO_SOURCE
 
+#: Load times in folder names, in UTC to the microsecond: two loads never share a folder.
+LOAD_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+
+
+def load_folders(loaded_at: Column) -> list[Column]:
+    """Partition columns ``date`` and ``load`` of a file for this load time."""
+    utc = F.to_utc_timestamp(loaded_at, F.current_timezone())
+    return [F.date_format(utc, "yyyy-MM-dd").alias("date"), F.date_format(utc, LOAD_FORMAT).alias("load")]
+
+
+def load_time(path: Column) -> Column:
+    """The load time that a file's path names."""
+    utc = F.to_timestamp(F.regexp_extract(path, "/load=([0-9T]+)/", 1), LOAD_FORMAT)
+    return F.from_utc_timestamp(utc, F.current_timezone())
+
 
 def stream_table(spark: SparkSession, inbox: str, raw_name: str, target: T.StructType, raw_root: str,
                  checkpoint_root: str, max_files_per_trigger: int | None = None) -> None:
     """Land the table's files now in the inbox and stop; a later call resumes.
 
     A micro-batch may hold many files: each row carries its own file's load time and path, so
-    batching files together changes nothing in the result."""
-    source = RAW_TO_SOURCE[raw_name]
-    columns = [f.name for f in target.fields if f.name not in LINEAGE_COLUMNS]
-    reader = spark.readStream.schema(text_schema(columns)).option("mode", "FAILFAST")
+    batching files together changes nothing in the result. Files of any age are taken, so a
+    backfill that arrives late is landed like all others."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = (
-        reader.json(f"{inbox.rstrip('/')}/*/{source}-*.ndjson/*.json")
-    )
-    typed = files.select(
-        *typed_columns(target),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-        F.col("_metadata.file_path").alias("source_blob"),
+    path = F.col("_metadata.file_path")
+    lines = reader.text(f"{inbox.rstrip('/')}/{RAW_TO_SOURCE[raw_name]}/*/*/*.json").select(
+        "value", load_time(path).alias("loaded_at"), path.alias("source_blob")
     )
+    columns = T.StructType([f for f in target.fields if f.name not in LINEAGE_COLUMNS])
     query = (
-        typed.writeStream.format("parquet")
+        typed_rows(lines, columns).writeStream.format("parquet")
         .option("path", f"{raw_root.rstrip('/')}/{raw_name}")
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{raw_name}")
         .trigger(availableNow=True)
@@ -53,7 +63,7 @@ def stream_snapshots(spark: SparkSession, inbox: str, targets: Mapping[str, T.St
         stream_table(spark, inbox, raw_name, target, raw_root, checkpoint_root)
 
 
-def landed_per_load(spark: SparkSession, raw_root: str, raw_names) -> DataFrame:
+def landed_per_load(spark: SparkSession, raw_root: str, raw_names: Iterable[str]) -> DataFrame:
     """Rows landed per table and load time."""
     parts = [
         spark.read.parquet(f"{raw_root.rstrip('/')}/{name}").groupBy("loaded_at").agg(F.count(F.lit(1)).alias("rows"))
