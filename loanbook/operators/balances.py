@@ -1,13 +1,14 @@
 """Accrued balance per loan and its reconciliation with the lending system's own figures.
 
 The accrual rule is not confirmed against the lending system (it matched none of the loans it
-was checked on), so every row carries ``confirmed = false``. The penalty start and a one-off fine
+was checked on), so every row carries ``confirmed = false``. The start of accrual and a one-off fine
 are parameters.
 
-Interest and storage accrue daily at a monthly rate (rate / 30 / 100 of principal per day) from
-the issue date, for at least the term's minimum days, and stop when the penalty starts if the
-term says so. The penalty runs from the day after the grace period following the due date, at
-a daily rate on principal (plus accrued interest when the term says so).
+Interest and storage accrue daily at a monthly rate (rate / 30 / 100 of principal per day) since
+the last payment, or from the issue date for at least the term's minimum days, and stop when the
+penalty starts if the term says so. The penalty runs from the day after the grace period following
+the due date, or from the last payment if that is later, at a daily rate on principal (plus accrued
+interest when the term says so).
 """
 
 from __future__ import annotations
@@ -41,16 +42,21 @@ def latest_terms(tables: Tables) -> DataFrame:
 
 def accrue(loans: DataFrame, as_of: Column, fine_pct: Decimal = Decimal("0")) -> DataFrame:
     """Adds ``interest``, ``storage``, ``penalty`` and ``balance`` to loans carrying ``principal``,
-    ``issue_date``, ``due_date`` and the term columns."""
+    ``issue_date``, ``due_date``, the term columns and, if known, ``paid_to``, the day of the last payment."""
+    if "paid_to" not in loans.columns:
+        loans = loans.withColumn("paid_to", F.lit(None).cast("date"))
     p = F.col("principal").cast(WIDE)
-    days = F.datediff(as_of, F.col("issue_date"))
+    start = F.coalesce("paid_to", "issue_date")
+    days = F.greatest(F.datediff(as_of, start), F.lit(0))
     grace = F.coalesce(F.col("penalty_days"), F.lit(0)).cast("int")
-    penalty_days = F.greatest(F.datediff(as_of, F.col("due_date")) - grace, F.lit(0))
-    started = penalty_days > 0
-    until_penalty = F.datediff(F.date_add(F.col("due_date"), grace), F.col("issue_date"))
+    penalty_from = F.date_add(F.col("due_date"), grace)
+    penalty_days = F.greatest(F.datediff(as_of, F.greatest(penalty_from, F.when(F.col("due_date").isNotNull(), F.col("paid_to")))), F.lit(0))
+    started = F.datediff(as_of, penalty_from) > 0
+    until_penalty = F.greatest(F.datediff(penalty_from, start), F.lit(0))
 
     def accrual_days(min_days: str, stop_flag: str) -> Column:
-        d = F.greatest(days, F.coalesce(F.col(min_days), F.lit(0)))
+        least = F.when(F.col("paid_to").isNull(), F.coalesce(F.col(min_days), F.lit(0))).otherwise(F.lit(0))
+        d = F.greatest(days, least)
         return F.when(started & (F.col(stop_flag) == 1), F.least(d, until_penalty)).otherwise(d)
 
     def monthly(rate: str, n: Column) -> Column:
@@ -81,9 +87,26 @@ def _loans_with_terms(tables: Tables) -> DataFrame:
     return loans.join(latest_terms(tables), "contract_id", "left")
 
 
-def accrued_balance(tables: Tables, as_of: dt.date, fine_pct: Decimal = Decimal("0")) -> DataFrame:
-    """Per open loan: principal, accrued interest, storage and penalty, and the balance owed."""
-    out = accrue(_loans_with_terms(tables), date_lit(as_of), fine_pct)
+#: Operation kinds that settle what has accrued: payments with and without extension, and interest in advance.
+PAYMENT_KINDS = (0, 1, 8)
+
+
+def last_payments(tables: Tables, as_of: dt.date) -> DataFrame:
+    """The last day up to ``as_of`` on which each loan paid: one row per loan, reduced before any join."""
+    paid = F.col("op_vid").isin(*PAYMENT_KINDS) & (F.col("op_date") <= date_lit(as_of)) & F.col("deposit_id").isNotNull()
+    return tables.raw_operations.where(paid).groupBy(F.col("deposit_id").alias("contract_id")).agg(
+        F.max("op_date").alias("paid_to")
+    )
+
+
+def accrued_balance(tables: Tables, as_of: dt.date, fine_pct: Decimal = Decimal("0"),
+                    since_last_payment: bool = True) -> DataFrame:
+    """Per open loan: principal, accrued interest, storage and penalty, and the balance owed. Charges accrue since the
+    last payment, or since the issue date if ``since_last_payment`` is off."""
+    loans = _loans_with_terms(tables)
+    if since_last_payment:
+        loans = loans.join(last_payments(tables, as_of), "contract_id", "left")
+    out = accrue(loans, date_lit(as_of), fine_pct)
     return out.select(
         "contract_id", F.lit(as_of).cast("date").alias("as_of"), "principal", "interest", "storage", "penalty",
         "balance", "confirmed",

@@ -21,12 +21,8 @@ FIELD_VIN = 12
 FIELD_PLATE = 15
 
 
-def vehicle_attributes(tables: Tables) -> DataFrame:
-    """One row per current item: ``subject_id, contract_id, model_text, vin, plate, vehicle_year``.
-
-    Per field, the non-blank current value with the greatest value id wins, as stored.
-    """
-    items = current_table(tables, "raw_subjects", ["id_contract"])
+def _attribute_values(tables: Tables) -> DataFrame:
+    """Model text, VIN and plate per item that has any of them: the non-blank current value with the greatest id."""
     values = current_table(tables, "raw_custom_fields_values", ["id_field", "id_obj", "field_value"]).where(
         F.col("id_field").isin(FIELD_MODEL_TEXT, FIELD_VIN, FIELD_PLATE) & non_blank(F.col("field_value"))
     )
@@ -34,26 +30,33 @@ def vehicle_attributes(tables: Tables) -> DataFrame:
     def pick(field: int) -> Column:
         return F.max_by(F.col("field_value"), F.when(F.col("id_field") == field, F.col("id")))
 
-    pivot = values.groupBy("id_obj").agg(
+    return values.groupBy("id_obj").agg(
         pick(FIELD_MODEL_TEXT).alias("model_text"),
         pick(FIELD_VIN).alias("vin"),
         pick(FIELD_PLATE).alias("plate"),
     )
-    return items.join(pivot, items["id"] == pivot["id_obj"], "left").select(
-        F.col("id").alias("subject_id"),
-        F.col("id_contract").alias("contract_id"),
-        "model_text",
-        "vin",
-        "plate",
-        F.lit(None).cast("bigint").alias("vehicle_year"),
+
+
+def _with_attributes(items: DataFrame, tables: Tables) -> DataFrame:
+    return items.join(_attribute_values(tables), F.col("subject_id") == F.col("id_obj"), "left").select(
+        "subject_id", "contract_id", "model_text", "vin", "plate", F.lit(None).cast("bigint").alias("vehicle_year")
     )
 
 
+def vehicle_attributes(tables: Tables) -> DataFrame:
+    """One row per current item: ``subject_id, contract_id, model_text, vin, plate, vehicle_year``.
+
+    Per field, the non-blank current value with the greatest value id wins, as stored.
+    """
+    items = current_table(tables, "raw_subjects", ["id_contract"])
+    return _with_attributes(items.select(F.col("id").alias("subject_id"), F.col("id_contract").alias("contract_id")), tables)
+
+
 def loan_items(tables: Tables) -> DataFrame:
     """Each loan's pledged item (its current item with the smallest id) with its attributes."""
-    attrs = vehicle_attributes(tables).where(F.col("contract_id").isNotNull())
-    first = attrs.groupBy("contract_id").agg(F.min("subject_id").alias("subject_id"))
-    return attrs.join(first, ["contract_id", "subject_id"], "left_semi")
+    items = current_table(tables, "raw_subjects", ["id_contract"]).where(F.col("id_contract").isNotNull())
+    first = items.groupBy(F.col("id_contract").alias("contract_id")).agg(F.min("id").alias("subject_id"))
+    return _with_attributes(first, tables)
 
 
 def normalise_id(c: Column) -> Column:
@@ -64,7 +67,8 @@ def normalise_id(c: Column) -> Column:
 
 def vehicle_identity(tables: Tables, cap: int = DEFAULT_CAP) -> DataFrame:
     """Stable vehicle id per current loan: the VIN, else a plate surrogate dated by the chain root,
-    else the chain root's own id."""
+    else the chain root's own id. On chains longer than ``cap`` the root is the last loan walked to,
+    not the very first one."""
     contracts = current_contracts(tables, ["id_prev_contract", "contract_date"])
     walks = chain_walks(contracts, cap).select("contract_id", "root_id")
     root_dates = contracts.select(F.col("contract_id").alias("root_id"), F.col("contract_date").alias("_root_date"))
@@ -106,40 +110,39 @@ def make_dictionary(makes: DataFrame) -> DataFrame:
     )
 
 
-def split_make_model(attributes: DataFrame, makes: DataFrame) -> DataFrame:
-    """Split free make-and-model text into a listed make and the remaining model.
+def with_make_model(items: DataFrame, makes: DataFrame) -> DataFrame:
+    """``items`` with ``make``, ``model`` and ``outcome`` from their free ``model_text``.
 
     The text (trimmed, inner white space collapsed) parses when it equals a listed make or
-    starts with one followed by a space; the longest such make wins. Candidates are found with
-    an equi-join on the text's first word, so the cost is linear in the items.
+    starts with one followed by a space; the longest such make wins. Makes are looked up by
+    the text's first word, so the cost is linear in the items.
     Outcomes: 'parsed', 'unparsed', 'empty'.
     """
     text = collapse_ws(F.col("model_text"))
-    items = attributes.select("subject_id", text.alias("text")).withColumn("text_key", F.lower(F.col("text")))
-    items = items.withColumn("first_word", F.substring_index("text_key", " ", 1))
-    dictionary = make_dictionary(makes)
-    fits = (F.col("text_key") == F.col("make_key")) | F.col("text_key").startswith(F.concat(F.col("make_key"), F.lit(" ")))
-    candidates = (
-        items.where(F.col("text") != "")
-        .join(dictionary, "first_word", "inner")
-        .where(fits)
-        .groupBy("subject_id")
-        .agg(F.max_by(F.struct("make", "make_key"), F.length("make_key")).alias("_m"))
+    items = items.withColumns({"_text": text, "_first": F.substring_index(F.lower(text), " ", 1)})
+    longest_first = F.struct((-F.length("make_key")).alias("order"), "make_key", "make")
+    dictionary = make_dictionary(makes).groupBy(F.col("first_word").alias("_first")).agg(
+        F.sort_array(F.collect_list(longest_first)).alias("_makes")
     )
-    joined = items.join(candidates, "subject_id", "left")
-    remainder = strip_ws(F.expr("substring(text, length(_m.make_key) + 1)"))
-    empty = F.col("text").isNull() | (F.col("text") == "")
-    parsed = F.col("_m").isNotNull()
+    key = F.lower(F.col("_text"))
+    fits = F.filter("_makes", lambda m: (key == m["make_key"]) | key.startswith(F.concat(m["make_key"], F.lit(" "))))
+    joined = items.join(dictionary, "_first", "left").withColumn("_m", F.get(fits, 0))
+    remainder = strip_ws(F.expr("substring(_text, length(_m.make_key) + 1)"))
+    empty = F.col("_text").isNull() | (F.col("_text") == "")
+    parsed = F.col("_m").isNotNull() & ~empty
     return joined.select(
-        "subject_id",
+        *[c for c in items.columns if c not in ("_text", "_first")],
         F.when(parsed, F.col("_m.make")).alias("make"),
         F.when(parsed & (remainder != ""), remainder).alias("model"),
         F.when(empty, F.lit("empty")).when(parsed, F.lit("parsed")).otherwise(F.lit("unparsed")).alias("outcome"),
     )
 
 
+def split_make_model(attributes: DataFrame, makes: DataFrame) -> DataFrame:
+    """Per item, its recognised make and the remaining model; see :func:`with_make_model`."""
+    return with_make_model(attributes.select("subject_id", "model_text"), makes).drop("model_text")
+
+
 def loan_make_model(tables: Tables, makes: DataFrame) -> DataFrame:
-    """Per loan with an item: ``contract_id, subject_id, make, model`` from its item's text."""
-    items = loan_items(tables)
-    split = split_make_model(items, makes)
-    return items.select("contract_id", "subject_id").join(split, "subject_id", "left")
+    """Per loan with an item: the item's id, attributes, make and model."""
+    return with_make_model(loan_items(tables), makes)
