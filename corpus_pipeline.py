@@ -16,7 +16,7 @@ from loanbook.llm.byte_bpe import decode_tokens, encode_texts
 from loanbook.llm.decontamination import find_contamination
 from loanbook.llm.jaccard_join import JoinSettings, near_duplicate_classes
 from loanbook.llm.pseudonyms import with_pseudonyms
-from loanbook.llm.storage import stored
+from loanbook.storage import stored
 from loanbook.llm.toxicity import fit_severity, score_severity
 
 #: Near duplicates share this percentage of their five-word shingles.

@@ -8,7 +8,6 @@ pieces of a corpus repeat, so the merges are folded over the distinct pieces onl
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,8 +23,8 @@ from loanbook.llm.words import Texts
 #: and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces that a Python worker remembers; it starts again when they are more.
-REMEMBERED = 200_000
+#: Encoded pieces that a task remembers; it starts again when they are more.
+REMEMBERED = 100_000
 
 _NONE = np.iinfo(np.int64).max
 
@@ -96,9 +95,6 @@ class Merges:
             ranks[before] = self._rank(ids[before], ids[before + 1])
 
 
-_ENCODERS: dict[int, tuple[Merges, dict[str, list[int]]]] = {}
-
-
 def encode_texts(
     documents: DataFrame,
     tokens: list[bytes],
@@ -107,12 +103,10 @@ def encode_texts(
     pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """Per row: the id and ``tokens``, the ids of the whole text. A null text has none."""
-    vocabulary = hash((pattern, *tokens))
+    merges = Merges(tokens)
+    known: dict[str, list[int]] = {}  # each task works with a copy of its own
 
     def encode(part: Texts) -> list:
-        if vocabulary not in _ENCODERS:  # once in the life of a Python worker
-            _ENCODERS[vocabulary] = Merges(tokens), {}
-        merges, known = _ENCODERS[vocabulary]
         split = regex.compile(pattern).findall
         data = part.data.tobytes()
         bounds = part.offsets.tolist()
@@ -130,26 +124,11 @@ def encode_texts(
     return map_texts(documents, id_column, text_column, encode, "tokens array<int>")
 
 
-def decode_tokens(
-    encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id", tokens_column: str = "tokens"
-) -> DataFrame:
-    """Per row: the id, ``tokens`` and ``decoded``, the bytes that they stand for. Null stays null."""
-    source = encoded.select(column(id_column).alias("id"), column(tokens_column).alias("tokens"))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256)
-                decoded = [
-                    None if not ids.is_valid else b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist()))
-                    for ids in rows.column(1)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(decoded, pa.binary())], names=["id", "tokens", "decoded"]
-                )
-
-    id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(decode, f"id {id_type}, tokens array<int>, decoded binary").withColumnRenamed("id", id_column)
+def decode_tokens(encoded: DataFrame, tokens: list[bytes], tokens_column: str = "tokens") -> DataFrame:
+    """``encoded`` with a column ``decoded``: the bytes that its token ids stand for, put together. Null stays null."""
+    pieces = F.split(F.lit(" ".join(token.hex() for token in tokens)), " ")  # a constant, looked up by id
+    joined = F.array_join(F.transform(column(tokens_column), lambda token: F.get(pieces, token)), "")
+    return encoded.withColumn("decoded", F.unhex(joined))
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

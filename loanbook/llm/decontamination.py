@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrow_map import column, map_texts
-from loanbook.llm.storage import stored
+from loanbook.storage import stored
 from loanbook.llm.words import (
     ALPHANUMERIC, Texts, Words, find_words, hash_spans, hash_windows, lower_ascii, mix, whole_windows,
 )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.arrow_map import column, map_texts
 from loanbook.llm.components import connected_components
-from loanbook.llm.storage import stored
+from loanbook.storage import stored
 from loanbook.llm.words import SPACED, Texts, find_words, hash_spans, hash_windows, lower_ascii, mix, text_slices
 
 
@@ -36,7 +36,7 @@ class JoinSettings:
     #: Words in a shingle.
     shingle_words: int = 3
     #: Shingles that one search task holds at a time, give or take a document.
-    task_shingles: int = 2_000_000
+    task_shingles: int = 1_000_000
 
 
 def shingle_sets(part: Texts, shingle_words: int) -> Iterator[np.ndarray]:

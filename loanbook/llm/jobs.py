@@ -19,7 +19,7 @@ from loanbook.llm.jaccard_join import near_duplicate_classes
 from loanbook.llm.language_id import fit_language_model, held_out, predict_language
 from loanbook.llm.perplexity import assess_quality, fit_perplexity
 from loanbook.llm.pseudonyms import pseudonymise_texts
-from loanbook.llm.storage import shared_folder
+from loanbook.storage import shared_folder
 from loanbook.llm.toxicity import fit_severity, score_severity
 
 #: Used when the environment names no key of its own; pseudonyms made with it can be turned back by anyone.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrow_map import column
-from loanbook.llm.storage import stored
+from loanbook.storage import stored
 
 #: Usual notices by SPDX identifier.
 TEMPLATES: list[tuple[str, str]] = [
