@@ -148,6 +148,16 @@ def append_events(rows: DataFrame, log_path: str) -> None:
     )
 
 
+def compact_events(log: DataFrame) -> DataFrame:
+    """One whole row of the log per idempotency key, with its ``event_date``: an acknowledged decision before any other
+    row, then the earliest, then the smallest id. Compacting the result again changes nothing."""
+    acknowledged = (F.col("event_type") == "DECISION_MADE") & (F.get_json_object("payload", "$.acknowledged") == "true")
+    order = F.struct(F.when(acknowledged, 0).otherwise(1), "timestamp", "event_id")
+    columns = [c for c in log.columns if c != "event_date"]
+    best = log.groupBy("idempotency_key").agg(F.min_by(F.struct(*columns), order).alias("event"))
+    return best.select("event.*").withColumn("event_date", utc_date(F.col("timestamp")))
+
+
 def data_freshness(tables: Tables, now: dt.datetime, stale_after_hours: float = DEFAULT_POLICY.stale_after_hours,
                    table_names: Sequence[str] = tuple(RAW_TABLE_KEYS)) -> DataFrame:
     """Per raw table and overall ('ALL', governed by the oldest table): last load at or before

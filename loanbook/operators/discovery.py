@@ -19,28 +19,28 @@ from loanbook.sources.tables import Tables
 def registry(as_of: dt.date) -> dict[str, Callable[[Tables], DataFrame]]:
     """The named profiling queries."""
     return {
-        "row_count_control": profiling.portfolio_counts,
-        "active_status_distribution": profiling.state_distribution,
-        "active_offset_distribution": lambda t: profiling.aging_distribution(t, as_of),
+        "portfolio_counts": profiling.portfolio_counts,
+        "state_distribution": profiling.state_distribution,
+        "aging_distribution": lambda t: profiling.aging_distribution(t, as_of),
         "date_anomalies": profiling.date_anomalies,
-        "contract_term_histogram": profiling.term_histogram,
+        "term_histogram": profiling.term_histogram,
         "active_term_histogram": profiling.active_term_histogram,
         "renewal_share_active": profiling.renewal_share_active,
-        "op_vid0_distinct_contracts": profiling.repayment_reach,
+        "repayment_reach": profiling.repayment_reach,
         "operation_type_counts": profiling.operation_type_counts,
-        "vehicle_field_value_counts": profiling.attribute_fill,
-        "vin_duplicate_check": profiling.attribute_duplicates,
-        "vin_orphan_check": profiling.orphan_attributes,
-        "empty_vehicle_id_count": profiling.missing_vehicle_id,
+        "attribute_fill": profiling.attribute_fill,
+        "attribute_duplicates": profiling.attribute_duplicates,
+        "orphan_attributes": profiling.orphan_attributes,
+        "missing_vehicle_id": profiling.missing_vehicle_id,
         "exchange_profile": profiling.exchange_profile,
         "terms_profile": profiling.terms_profile,
         "fee_profile": profiling.fee_profile,
-        "reopen_max_chain_length": chains.renewal_chain_depth,
-        "reopen_chain_length_saturated_check": chains.renewal_chain_saturation,
-        "reopen_contracts_in_chains": chains.renewal_chain_members,
-        "reopen_sample_pairs": chains.renewal_pairs,
-        "anomaly_renewal_without_predecessor": chains.dangling_renewals,
-        "repayment_active_with_renewal_op": profiling.active_with_operation,
+        "renewal_chain_depth": chains.renewal_chain_depth,
+        "renewal_chain_saturation": chains.renewal_chain_saturation,
+        "renewal_chain_members": chains.renewal_chain_members,
+        "renewal_pairs": chains.renewal_pairs,
+        "dangling_renewals": chains.dangling_renewals,
+        "active_with_operation": profiling.active_with_operation,
         "field_search": profiling.field_search,
         "dictionary_lookup": profiling.dictionary_lookup,
         "contract_state_catalog": profiling.state_catalog,
