@@ -237,7 +237,8 @@ def look_up(urls: DataFrame, index: list[tuple[str, str]], folder: str, url_colu
 
     keys = urls.select(column(url_column).cast("string").alias("url")).distinct().mapInArrow(place, "key string, files array<int>")
     wanted = keys.distinct().select(F.explode("files").alias("file"), "key")
-    ordered = wanted.repartitionByRange("file", "key").sortWithinPartitions("file", F.encode("key", "utf-8"))
+    # the keys are little, but what is read for them is not: a fixed number of tasks is never merged
+    ordered = wanted.repartitionByRange(max(1, len(index)), "file", "key").sortWithinPartitions("file", F.encode("key", "utf-8"))
     return ordered.mapInArrow(
         read,
         "page bigint, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint",
