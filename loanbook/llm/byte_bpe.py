@@ -8,23 +8,23 @@ pieces of a corpus repeat, so the merges are folded over the distinct pieces onl
 from __future__ import annotations
 
 import base64
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.arrow_map import column, map_texts
-from loanbook.llm.words import Texts
+from loanbook.llm.arrow_map import column
 
 #: The split pattern published with the vocabulary: English contractions, then runs of letters, digits, other signs
 #: and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces that a task remembers; it starts again when they are more.
-REMEMBERED = 100_000
+#: Rows whose token ids are put together at a time.
+ROWS = 500
 
 _NONE = np.iinfo(np.int64).max
 
@@ -37,50 +37,59 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 class Merges:
-    """Ranked merges over many pieces at a time."""
+    """Ranked merges over many pieces at a time. Pieces and tokens are flat arrays with the size of each piece."""
 
     def __init__(self, tokens: list[bytes]) -> None:
-        self.ids = {token: k for k, token in enumerate(tokens)}
-        self.bytes = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
+        ids = {token: k for k, token in enumerate(tokens)}
+        self.bytes = np.array([ids[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {}
-        for token, rank in self.ids.items():
+        for token, rank in ids.items():
             for cut in range(1, len(token)):
-                left, right = self.ids.get(token[:cut]), self.ids.get(token[cut:])
+                left, right = ids.get(token[:cut]), ids.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
         self.ranks = np.array([pairs[k] for k in self.pairs.tolist()], dtype=np.int64)
+        # a piece that is a token stays whole, even if merges alone would not lead to it
+        self.unreached: dict[bytes, int] = {}
+        found, sizes = self.encode(pa.array(tokens, pa.binary()))
+        reached = (sizes == 1) & (found[np.cumsum(sizes) - 1] == np.arange(len(tokens)))
+        self.unreached = {tokens[k]: k for k in np.flatnonzero(~reached)}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where(self.pairs[at] == keys, self.ranks[at], _NONE)
 
-    def encode(self, pieces: list[bytes]) -> list[list[int]]:
-        """The token ids of each piece; a piece may not be empty."""
-        whole = [self.ids.get(piece) for piece in pieces]
-        done: list[list[int]] = [[k] if k is not None else [] for k in whole]
-        names = np.array([n for n, k in enumerate(whole) if k is None], dtype=np.int64)
-        if not len(names):
-            return done
-        sizes = np.array([len(pieces[n]) for n in names])
-        ids = self.bytes[np.frombuffer(b"".join(pieces[n] for n in names), dtype=np.uint8)]
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces, one after another, and how many each has. No piece may be empty."""
+        pieces = pieces.cast(pa.large_binary())
+        if not len(pieces):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        offsets = np.frombuffer(pieces.buffers()[1], dtype=np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
+        ids = self.bytes[np.frombuffer(pieces.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]]
+        names, sizes = np.arange(len(pieces)), np.diff(offsets)
+        done: list[tuple[np.ndarray, np.ndarray]] = []  # tokens of finished pieces, and whose they are
+        if self.unreached:
+            whole = pc.index_in(pieces, pa.array(list(self.unreached), pa.large_binary()))
+            hit = whole.is_valid().to_numpy(zero_copy_only=False)
+            done.append((np.array(list(self.unreached.values()))[whole.drop_null().to_numpy()], names[hit]))
+            ids, names, sizes = ids[np.repeat(~hit, sizes)], names[~hit], sizes[~hit]
         last = np.zeros(len(ids), dtype=bool)  # marks the last token of each piece, which has no right neighbour
         last[np.cumsum(sizes) - 1] = True
         ranks = np.where(last, _NONE, self._rank(ids, np.append(ids[1:], 0)))
-        while True:
-            starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+        while len(names):
+            starts = np.cumsum(sizes) - sizes
             least = np.minimum.reduceat(ranks, starts)
-            over = least == _NONE
-            if over.any():  # pieces without a merge are finished
-                for n, a, size in zip(names[over].tolist(), starts[over].tolist(), sizes[over].tolist()):
-                    done[n] = ids[a : a + size].tolist()
-                going = np.repeat(~over, sizes)
-                ids, ranks, last = ids[going], ranks[going], last[going]
-                names, sizes, least = names[~over], sizes[~over], least[~over]
+            going = least != _NONE
+            if not going.all():  # pieces without a merge are finished
+                keep = np.repeat(going, sizes)
+                done.append((ids[~keep], np.repeat(names[~going], sizes[~going])))
+                ids, ranks, last = ids[keep], ranks[keep], last[keep]
+                names, sizes, least = names[going], sizes[going], least[going]
                 if not len(names):
-                    return done
-                starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+                    break
+                starts = np.cumsum(sizes) - sizes
             hits = np.flatnonzero(ranks == np.repeat(least, sizes))
             at = hits[np.searchsorted(hits, starts)]  # the leftmost of each piece
             ids[at] = least
@@ -88,11 +97,14 @@ class Merges:
             keep = np.ones(len(ids), dtype=bool)
             keep[at + 1] = False
             ids, ranks, last = ids[keep], ranks[keep], last[keep]
-            at = at - np.arange(len(at))  # one token fewer in every piece before
-            sizes = sizes - 1
+            fewer = np.arange(len(at))  # one token fewer in every piece before
+            at, starts, sizes = at - fewer, starts - fewer, sizes - 1
             ranks[at] = np.where(last[at], _NONE, self._rank(ids[at], ids[np.minimum(at + 1, len(ids) - 1)]))
-            before = at[at > (starts - np.arange(len(at)))] - 1
+            before = at[at > starts] - 1
             ranks[before] = self._rank(ids[before], ids[before + 1])
+        ids, owner = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        return ids[order], np.bincount(owner, minlength=len(pieces))
 
 
 def encode_texts(
@@ -104,24 +116,46 @@ def encode_texts(
 ) -> DataFrame:
     """Per row: the id and ``tokens``, the ids of the whole text. A null text has none."""
     merges = Merges(tokens)
-    known: dict[str, list[int]] = {}  # each task works with a copy of its own
-
-    def encode(part: Texts) -> list:
+    text = F.coalesce(column(text_column).cast("string"), F.lit(""))
+    # (?U): white space is that of Unicode, as in the published pattern
+    pieces = F.regexp_extract_all(text, F.lit("(?U)" + pattern), F.lit(0))
+    # characters that Java does not know yet may be letters; texts with any are split in Python
+    newer = F.when(text.rlike(r"\p{Cn}"), text)
+    source = documents.select(
+        column(id_column).alias("id"), F.when(newer.isNull(), pieces).otherwise(F.array()).alias("pieces"), newer.alias("newer")
+    )
+
+    def assemble(names: pa.Array, lists: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        bounds = lists.offsets.to_numpy()
+        distinct = lists.values.dictionary_encode()
+        ids, sizes = merges.encode(distinct.dictionary)
+        ids, starts = ids.astype(np.int32), np.cumsum(sizes) - sizes
+        used = distinct.indices.to_numpy()
+        for row in range(0, len(names), ROWS):
+            part = bounds[row : row + ROWS + 1]
+            codes = used[part[0] : part[-1]]
+            ends = np.concatenate(([0], np.cumsum(sizes[codes])))
+            places = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], sizes[codes])
+            found = pa.ListArray.from_arrays(pa.array(ends[part - part[0]].astype(np.int32)), pa.array(ids[places]))
+            yield pa.RecordBatch.from_arrays([names.slice(row, ROWS), found], names=["id", "tokens"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall
-        data = part.data.tobytes()
-        bounds = part.offsets.tolist()
-        texts = [split(data[a:b].decode()) for a, b in zip(bounds[:-1], bounds[1:])]
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(set(chain.from_iterable(texts)).difference(known))
-        known.update(zip(new, merges.encode([piece.encode() for piece in new])))
-        counts, ids = [0], []
-        for pieces in texts:
-            ids.extend(chain.from_iterable(map(known.__getitem__, pieces)))
-            counts.append(len(ids))
-        return [pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(ids, pa.int32()))]
-
-    return map_texts(documents, id_column, text_column, encode, "tokens array<int>")
+        for batch in batches:
+            known = batch.column(2).is_null()
+            if batch.column(2).null_count == len(batch):
+                yield from assemble(batch.column(0), batch.column(1))
+                continue
+            rest = batch.filter(known)
+            yield from assemble(rest.column(0), rest.column(1))
+            rest = batch.filter(pc.invert(known))
+            for row in range(0, len(rest), ROWS):
+                texts = rest.column(2).slice(row, ROWS).to_pylist()
+                lists = pa.array([split(x) for x in texts], pa.list_(pa.string()))
+                yield from assemble(rest.column(0).slice(row, ROWS), lists)
+
+    id_type = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(encode, f"id {id_type}, tokens array<int>").withColumnRenamed("id", id_column)
 
 
 def decode_tokens(encoded: DataFrame, tokens: list[bytes], tokens_column: str = "tokens") -> DataFrame:

@@ -1,6 +1,8 @@
 import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -16,6 +18,7 @@ def test_ids_equal_those_of_the_published_encoder_and_decode_to_the_text(documen
     texts = [
         "", None, "Hello world, it's  fine\n\n  indented\t!", "naïve café 語言 😀 ñandú", "<|endoftext|>", " ", "a" * 3000,
         "0123456789" * 40, "  x\x85y", "don't DON'T we'll", "tail   ", "=====----#### " * 50,
+        "\ua64e\U00013f79x '\U000173da't",  # letters of recent Unicode versions
     ]
     encoding = tiktoken.Encoding(
         "own", pat_str=SPLIT_PATTERN, mergeable_ranks={t: k for k, t in enumerate(ranks)}, special_tokens={}
@@ -32,7 +35,14 @@ def test_ids_equal_those_of_the_published_encoder_and_decode_to_the_text(documen
     assert digests[1].ids_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def encode(tokens, pieces):
+    ids, sizes = Merges(tokens).encode(pa.array(pieces, pa.binary()))
+    return [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+
+
 def test_pieces_are_merged_by_rank_not_from_left_to_right():
     tokens = [bytes([b]) for b in range(256)] + [b"bc", b"ab", b"abc"]
-    assert Merges(tokens).encode([b"abc", b"abab", b"abcd", b"x"]) == [[258], [257, 257], [258, 100], [120]]
-    assert Merges(tokens[:258]).encode([b"abc", b"aabc"]) == [[97, 256], [97, 97, 256]]
+    assert encode(tokens, [b"abc", b"abab", b"abcd", b"x"]) == [[258], [257, 257], [258, 100], [120]]
+    assert encode(tokens[:258], [b"abc", b"aabc"]) == [[97, 256], [97, 97, 256]]
+    # merges turn "abcd" into "a", "bc", "d", but a piece that is a token stays whole
+    assert encode([*tokens[:257], b"abcd", b"abcde"], [b"abcd", b"abcda", b"abcde"]) == [[257], [97, 256, 100, 97], [258]]
