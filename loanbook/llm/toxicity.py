@@ -22,18 +22,16 @@ from loanbook.llm.words import ALPHANUMERIC, Texts, find_words, hash_spans, lowe
 class FitSettings:
     #: At most so many labelled documents are used for fitting, picked by a hash of their id.
     labelled_rows: int = 20_000
-    #: Most words the model can hold.
-    vocabulary: int = 256
-    #: A word needs this many toxic documents, and this share of them.
+    #: A word needs this many toxic documents. A share of them would shut out the words of smaller languages.
     least_documents: int = 3
-    least_share: float = 0.02
     #: How many standard errors a word's share in toxic documents must exceed its share in the others.
     least_deviation: float = 4.0
     #: Grades above 0 that flagged documents are split into, by how often they use the words of the model.
     toxic_grades: int = 3
     steps: int = 1500
     learning_rate: float = 0.05
-    ridge: float = 1e-3
+    #: Precision of the normal prior of a weight. It counts once, not per document, so more documents outweigh it.
+    ridge: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -51,18 +49,36 @@ def _word_hashes(part: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(part.data, words.starts, words.ends), words.texts
 
 
-def _count_matrix(part: Texts, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each text of the slice uses each word of the model."""
-    counts = np.zeros((len(part), len(vocabulary)), dtype=np.float32)
-    if len(vocabulary):
-        hashes, texts = _word_hashes(part)
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        known = vocabulary[at] == hashes
-        np.add.at(counts, (texts[known], at[known]), 1)
-    return counts
+def _known_words(part: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each use of a word of the model: the text it stands in, and its place in the vocabulary."""
+    if not len(vocabulary):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes, texts = _word_hashes(part)
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    known = vocabulary[at] == hashes
+    return texts[known].astype(np.int64), at[known]
+
+
+@dataclass(frozen=True)
+class SparseCounts:
+    """A matrix of which only the cells above 0 are kept; it multiplies vectors as an array does."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    @property
+    def T(self) -> SparseCounts:
+        return SparseCounts(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
 
 
-def fit_thresholds(counts: np.ndarray, grades: np.ndarray, settings: FitSettings) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(
+    counts: np.ndarray | SparseCounts, grades: np.ndarray, settings: FitSettings
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds that maximise the likelihood of ``grades`` (0, 1, ...), by Adam."""
     n, size = counts.shape
     top = int(grades.max(initial=0))
@@ -86,7 +102,7 @@ def fit_thresholds(counts: np.ndarray, grades: np.ndarray, settings: FitSettings
         by_threshold = np.bincount(grades, lower, top + 2)[1 : top + 1] - np.bincount(grades + 1, upper, top + 2)[1 : top + 1]
         later = np.cumsum(by_threshold[::-1])[::-1]  # a gap moves every threshold after it
         gradient = np.concatenate((counts.T @ (upper - lower), later[:1], later[1:] * gaps)) / n
-        gradient[:size] += settings.ridge * weights
+        gradient[:size] += settings.ridge / n * weights
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         params = params - settings.learning_rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -131,7 +147,6 @@ def fit_severity(
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([20.0]))
-    least = max(settings.least_documents, int(np.ceil(settings.least_share * toxic)))
     share = F.col("docs") / F.lit(toxic + clean)
     error = F.sqrt(share * (1 - share) * F.lit(1 / toxic + 1 / max(clean, 1)) + F.lit(1e-12))
     chosen = (
@@ -139,24 +154,29 @@ def fit_severity(
         .select("flag", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("flag").alias("hits"), F.count("*").alias("docs"))
-        .where(F.col("hits") >= least)
+        .where(F.col("hits") >= settings.least_documents)
         .withColumn("deviation", (F.col("hits") / toxic - (F.col("docs") - F.col("hits")) / max(clean, 1)) / error)
         .where(F.col("deviation") >= settings.least_deviation)
-        .orderBy(F.desc("deviation"), "word")
-        .limit(settings.vocabulary)
-        .collect()
+        .select("word")
+        .toArrow()
     )
-    vocabulary = np.sort(np.array([r["word"] for r in chosen], dtype=np.int64).view(np.uint64))
+    vocabulary = np.sort(chosen.column("word").to_numpy().astype(np.int64).view(np.uint64))
 
     def features(part: Texts) -> list:
-        return [pa.array(list(_count_matrix(part, vocabulary)), pa.list_(pa.float32()))]
-
-    table = map_texts(sample, "flag", "text", features, "counts array<float>").toArrow()
-    flags = table.column("flag").to_numpy()
-    counts = table.column("counts").combine_chunks().flatten().to_numpy().reshape(len(flags), len(vocabulary))
-    order = np.lexsort((*counts.T, flags))  # the same sums whatever order the rows came in
-    flags, counts = flags[order], counts[order].astype(np.float64)
-    uses = counts.sum(axis=1)
+        texts, at = _known_words(part, vocabulary)
+        order = np.lexsort((at, texts))
+        bounds = np.searchsorted(texts[order], np.arange(len(part) + 1)).astype(np.int32)
+        return [pa.ListArray.from_arrays(bounds, at[order].astype(np.int32))]
+
+    table = map_texts(sample, "flag", "text", features, "words array<int>").toArrow()
+    # the same sums whatever order the rows came in
+    rows = sorted(zip(table.column("flag").to_pylist(), table.column("words").to_pylist()))
+    flags = np.array([flag for flag, _ in rows])
+    uses = np.array([len(words) for _, words in rows])
+    cells = np.repeat(np.arange(len(rows)), uses) * len(vocabulary) + np.array([w for _, words in rows for w in words], np.int64)
+    cells, values = np.unique(cells, return_counts=True)
+    size = max(1, len(vocabulary))
+    counts = SparseCounts(cells // size, cells % size, values.astype(np.float64), (len(rows), len(vocabulary)))
     cuts = np.unique(np.quantile(uses[flags == 1], np.arange(1, settings.toxic_grades) / settings.toxic_grades))
     grades = np.where(flags == 1, 1 + np.searchsorted(cuts, uses, side="left"), 0)
     grades = np.unique(grades, return_inverse=True)[1] if 0 in grades else grades
@@ -173,7 +193,8 @@ def score_severity(
     """
 
     def score(part: Texts) -> list:
-        eta = _count_matrix(part, model.words) @ model.weights
+        texts, at = _known_words(part, model.words)
+        eta = np.bincount(texts, model.weights[at], len(part))
         above = 1 / (1 + np.exp(np.clip(model.thresholds[None, :] - eta[:, None], -50, 50)))
         each = -np.diff(np.hstack((np.ones((len(part), 1)), above, np.zeros((len(part), 1)))), axis=1)
         return [above.sum(axis=1), each.argmax(axis=1).astype(np.int32), above[:, 0], above[:, 0] > 0.5]
