@@ -1,19 +1,46 @@
 """Licence scan of a file tree: notices are matched to templates, and files without one inherit their folder's licence.
 
-Lines that speak of licensing are compared with the templates by the cosine of their TF-IDF vectors. Rare words such as
-a licence's name weigh most, as they should. A file without a notice of its own takes the licence found in the licence
+Whole texts, header comments, paragraphs and lines that speak of licensing are compared with full licence texts, standard
+headers and short notices by the cosine of their TF-IDF vectors. Rare words such as a licence's name weigh most, as they
+should. SPDX identifiers are taken as they stand. A file without a notice of its own takes the licence found in the licence
 files of the nearest folder above it.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrow_map import column
 from loanbook.storage import stored
 
-#: Usual notices by SPDX identifier.
+_GNU_HEADER = (
+    "This {what} is free software{colon} you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+    "License as published by the Free Software Foundation{version} This {what} is distributed in the hope that it will be "
+    "useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+    "PURPOSE. See the GNU {kind} Public License for more details. You should have received a copy of the GNU {kind} Public "
+    "License along with this {what}. If not, see <https://www.gnu.org/licenses/>."
+)
+
+
+def _gnu_headers() -> list[tuple[str, str]]:
+    found = []
+    for name, kind, what, number in (
+        ("GPL-2.0", "General", "program", "2"), ("GPL-3.0", "General", "program", "3"),
+        ("LGPL-2.1", "Lesser General", "library", "2.1"), ("LGPL-3.0", "Lesser General", "library", "3"),
+        ("AGPL-3.0", "Affero General", "program", "3"),
+    ):
+        for ending, version in (
+            ("only", f", version {number} of the License."),
+            ("or-later", f", either version {number} of the License, or (at your option) any later version."),
+        ):
+            found.append((f"{name}-{ending}", _GNU_HEADER.format(what=what, colon=":", kind=kind, version=version)))
+    return found
+
+
+#: Usual notices and standard headers by SPDX identifier; full texts are in the folder ``license_texts``.
 TEMPLATES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license."),
@@ -33,61 +60,77 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *_gnu_headers(),
 ]
+_FULL_TEXTS = Path(__file__).with_name("license_texts")
 
-#: A line is looked at when it has one of these.
+#: A part of a text is looked at when it has one of these.
 _NOTICE = r"(?i)licen[sc]e|spdx|permission is hereby|redistribution and use|public domain|all rights reserved"
 _LICENCE_FILE = r"(?i)^(un)?licen[sc]e([.-].*)?$|^copying([.-].*)?$"
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+_IDENTIFIER = r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*)"
+#: Names and years of the owners belong to no licence.
+_OWNER = r"(?im)^\W*(?:copyright\b|\(c\)|©).*$"
+_HEADER_COMMENT = r"(?s)^\s*(/\*.*?\*/|<!--.*?-->)"
 
 
-def _term_counts(df: DataFrame, key: str) -> DataFrame:
-    return (
-        df.select(key, F.explode(_words(F.col("line"))).alias("term"))
-        .groupBy(key, "term").agg(F.count("*").cast("double").alias("tf"))
-    )
+def _parts(text: Column) -> Column:
+    """The whole text, its header comment, its paragraphs and its lines, as far as they speak of licensing."""
+    whole = F.array(text, F.regexp_extract(text, _HEADER_COMMENT, 1))
+    parts = F.concat(whole, F.split(text, r"\n[ \t\r]*\n"), F.split(text, "\n"))
+    return F.array_distinct(F.transform(F.filter(parts, lambda part: part.rlike(_NOTICE)), lambda part: F.trim(part)))
+
+
+def _term_counts(df: DataFrame, *key: str) -> DataFrame:
+    words = F.regexp_extract_all(F.lower(F.regexp_replace("line", _OWNER, "")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return df.select(*key, F.explode(words).alias("term")).groupBy(*key, "term").agg(F.count("*").cast("double").alias("tf"))
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(TEMPLATES, "license string, line string")
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(_FULL_TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(TEMPLATES + texts, "license string, line string")
 
 
-def match_notices(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per distinct ``line``, the ``license`` of the most similar template and their ``similarity``.
+def match_notices(notices: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per ``notice`` (a key of the text ``line``), the ``license`` of the most similar template and their ``similarity``.
 
-    Inverse document frequencies come from all lines and templates; of equally similar licences the first by name wins.
+    Inverse document frequencies come from the templates, so a notice is judged alike in every corpus; words that no
+    template has weigh most. Of equally similar licences the first by name wins.
     """
     templates = templates.select("license", "line").distinct().withColumn("template", F.xxhash64("license", "line"))
-    line_terms = _term_counts(lines.select("line", F.col("line").alias("name")), "name")
-    template_terms = _term_counts(templates.select("template", "line"), "template")
-    documents = F.lit(lines.count() + templates.count() + 1.0)
-    idf = (
-        line_terms.select("term").union(template_terms.select("term"))
-        .groupBy("term").agg(F.count("*").alias("df"))
-        .select("term", (F.log(documents / F.col("df")) + 1).alias("idf"))
+    total = F.lit(templates.count() + 1.0)
+    terms = stored(_term_counts(templates, "template", "license"), "template-terms")
+    idf = terms.groupBy("term").agg((F.log(total / F.count("*")) + 1).alias("idf"))
+    weighted = terms.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    share = F.struct("template", "license", (F.col("weight") / F.col("norm")).alias("share"))
+    # a row per term and of known size, so Spark need not deal the notices out by their words
+    vocabulary = stored(
+        weighted.join(norms, "template").groupBy("term", "idf").agg(F.collect_list(share).alias("shares")), "vocabulary"
     )
-
-    def weighted(terms: DataFrame, key: str) -> DataFrame:
-        return terms.join(idf, "term").select(key, "term", (F.col("tf") * F.col("idf")).alias("weight"))
-
-    def norms(vectors: DataFrame, key: str) -> DataFrame:
-        return vectors.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{key}_norm"))
-
-    left = weighted(line_terms, "name")
-    right = weighted(template_terms, "template").withColumnRenamed("weight", "other")
-    products = left.join(right, "term").groupBy("name", "template").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
-    template_norms = norms(right.withColumnRenamed("other", "weight"), "template")
-    scored = (
-        products.join(norms(left, "name"), "name").join(template_norms, "template")
-        .join(templates.select("template", "license"), "template")
-        .withColumn("similarity", F.round(F.col("dot") / (F.col("name_norm") * F.col("template_norm")), 6))
+    found = stored(
+        _term_counts(notices, "notice").join(vocabulary, "term", "left")
+        .select("notice", (F.col("tf") * F.coalesce("idf", F.log(total) + 1)).alias("weight"), "shares"),
+        "notice-terms",
+    )
+    lengths = found.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    products = (
+        found.select("notice", "weight", F.inline("shares")).groupBy("notice", "template", "license")
+        .agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
     )
+    scored = products.join(lengths, "notice").withColumn("similarity", F.round(F.col("dot") / F.col("length"), 6))
     best = F.min(F.struct((-F.col("similarity")).alias("far"), "license"))
-    return scored.groupBy("name").agg(best.alias("best")).select(
-        F.col("name").alias("line"), F.col("best.license").alias("license"), (-F.col("best.far")).alias("similarity")
+    return scored.groupBy("notice").agg(best.alias("best")).select(
+        "notice", F.col("best.license").alias("license"), (-F.col("best.far")).alias("similarity")
     )
 
 
@@ -106,23 +149,25 @@ def scan_licenses(
     most similar decides, then the first by name. Null paths inherit nothing; null and empty texts have no notice.
     """
     text, path = column(text_column).cast("string"), column(path_column)
-    # every line of the whole text that speaks of licensing; most texts have none, and are not split
-    notices = F.when(text.rlike(_NOTICE), F.filter(F.split(text, "\n"), lambda line: line.rlike(_NOTICE)))
+    notices = F.when(text.rlike(_NOTICE), _parts(text))  # most texts have none, and are not split
     folder = F.when(path.contains("/"), F.regexp_replace(path, "/[^/]*$", "")).when(path.isNotNull(), F.lit(""))
     rows = stored(
         files.select(
             column(id_column).alias("id"), path.alias("path"), folder.alias("folder"),
             F.regexp_extract(path, "[^/]*$", 0).rlike(_LICENCE_FILE).alias("is_licence_file"),
-            F.array_distinct(F.transform(notices, lambda line: F.trim(line))).alias("notices"),
+            F.regexp_extract(text, _IDENTIFIER, 1).alias("declared"), notices.alias("notices"),
         ),
         "notices",
     )
-    lines = rows.select("id", "path", "folder", "is_licence_file", F.explode("notices").alias("line"))
+    file = ["id", "path", "folder", "is_licence_file"]
+    parts = rows.select(*file, F.explode("notices").alias("line")).withColumn("notice", F.xxhash64("line"))
     matched = match_notices(
-        stored(lines.select("line").distinct(), "lines"), templates or default_templates(files.sparkSession)
+        stored(parts.groupBy("notice").agg(F.min("line").alias("line")), "parts"), templates or default_templates(files.sparkSession)
     ).where(F.col("similarity") >= least_similarity)
-    best = F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best")
-    found = stored(lines.join(matched, "line").groupBy("id", "path", "folder", "is_licence_file").agg(best), "licences")
+    far = (-F.col("similarity")).alias("far")
+    declared = rows.where("declared <> ''").select(*file, F.lit(-1.0).alias("far"), F.col("declared").alias("license"))
+    known = parts.drop("line").join(matched, "notice").select(*file, far, "license").union(declared)
+    found = stored(known.groupBy(*file).agg(F.min(F.struct("far", "license")).alias("best")), "licences")
 
     folders = (
         found.where("is_licence_file").groupBy("folder").agg(F.min("best").alias("best"))
