@@ -74,6 +74,29 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
     return _refill(text, DIGITS, body + luhn_digit(body))
 
 
+#: Characters of an IBAN by country.
+_IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+        31: "MT SC", 32: "LC",
+    }.items()
+    for country in countries.split()
+}
+
+
+def _iban_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Possible IBANs, without words in capitals that follow them."""
+    at = 0
+    while match := _ANY["iban"].search(text, at):
+        places = [k for k in range(match.start(), match.end()) if text[k] != " "]
+        size = _IBAN_SIZES.get(match[0][:2], len(places))
+        at = places[size - 1] + 1 if size < len(places) and text[places[size - 1] + 1] == " " else match.end()
+        yield match.start(), at
+
+
 def _iban(text: str, key: bytes, back: bool) -> str | None:
     plain = text.replace(" ", "")
     value = lambda s: int("".join(str(int(c, 36)) for c in s))
@@ -204,7 +227,8 @@ def find_values(text: str) -> list[tuple[int, int, Kind]]:
             value = re.search(r"[\w+/=.-]{8,}$", m[0])
             found.append((m.start() + value.start(), m.end(), KINDS[-1]))
     if _DIGIT.search(text):
-        found += [(m.start(), m.end(), k) for k in KINDS[:-2] for m in _ANY[k.name].finditer(text)]
+        found += [(start, end, KINDS[0]) for start, end in _iban_spans(text)]
+        found += [(m.start(), m.end(), k) for k in KINDS[1:-2] for m in _ANY[k.name].finditer(text)]
     return found
 
 

@@ -40,6 +40,15 @@ def test_equal_values_stay_linked_and_invalid_ones_stay():
     assert secret != 'token = "00ff00ff00ff00ff"' and int(secret[9:-1], 16) >= 0
 
 
+def test_words_in_capitals_after_an_iban():
+    # Made-up account numbers.
+    for values, end in ((["BE68539007547034"], " BIC"), (["AT61 1904 3002 3457 3201"], " EUR"), (["BE68539007547034"] * 2, "")):
+        plain = " ".join(values) + end
+        text, kinds = pseudonymise(plain, KEY)
+        assert kinds == ["iban"] * len(values) and text.endswith(end) and values[0] not in text
+        assert pseudonymise(text, KEY, back=True)[0] == plain
+
+
 def test_dates_stay_in_range():
     for day in range(0, 73049, 5000):
         text = (datetime.date(1900, 1, 1) + datetime.timedelta(day)).isoformat()
