@@ -36,12 +36,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near duplicates, once if its row is repeated."""
+    """Keeps the document with the smallest id of each class of near duplicates. Of rows with the same id and text one
+    is kept."""
     classes = stored(near_duplicate_classes(docs, NEAR_DUPLICATES), "classes")
     repeated = stored(classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1"), "repeated")
     others = classes.where("component_id <> doc_id").select("doc_id")
     kept = _without(docs, others.union(repeated.select("doc_id")))
-    once = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    once = (
+        docs.join(repeated, "doc_id", "left_semi").select(*docs.columns, F.sha2("text", 256).alias("text digest"))
+        .dropDuplicates(["doc_id", "text digest"]).select(docs.columns)
+    )
     return kept.union(_without(once, others))
 
 
