@@ -1,8 +1,8 @@
 """Finds benchmark passages in training documents by winnowing.
 
 Of the k-grams in every run of ``window_words`` words, the one with the smallest hash is kept as the run's fingerprint.
-Equal runs have equal fingerprints, so every shared run is found by joining fingerprints alone; each match is then
-extended to the whole run. Items shorter than a run are fingerprinted as a whole.
+Equal runs have equal fingerprints, so a filter of the items' fingerprints spares most runs of the documents the join,
+which compares whole runs by their hashes. Items shorter than a run are fingerprinted as a whole.
 """
 
 from __future__ import annotations
