@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import decode_tokens, encode_texts, read_ranks, token_digests
 from loanbook.llm.capture_index import look_up, write_archives, write_index
+from loanbook.llm.context_tree import held_out as kept_from_training
+from loanbook.llm.context_tree import score_texts
 from loanbook.llm.decontamination import find_contamination
 from loanbook.llm.hilbert_shards import hilbert_shards
 from loanbook.llm.jaccard_join import near_duplicate_classes
 from loanbook.llm.language_id import fit_language_model, held_out, predict_language
 from loanbook.llm.perplexity import assess_quality, fit_perplexity
 from loanbook.llm.pseudonyms import pseudonymise_texts
-from loanbook.storage import shared_folder
+from loanbook.llm.token_alignment import alignment_statistics, read_tokenizers
 from loanbook.llm.toxicity import fit_severity, score_severity
+from loanbook.storage import shared_folder
 
 #: Used when the environment names no key of its own; pseudonyms made with it can be turned back by anyone.
 DEFAULT_KEY = "loanbook"
@@ -101,3 +104,18 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Expected toxicity severity of every document, by a model fitted on the labelled ones."""
     documents = read(spark, root, "documents")
     return score_severity(documents, fit_severity(documents, read(spark, root, "labels")))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers fall together in every document, and how usual its pairs of tokens are."""
+    found = alignment_statistics(read(spark, root, "documents"), read_tokenizers(os.environ["TOKENIZER_DIR"]))
+    return found.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"),
+    )
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by a context tree that has not seen those marked ``held_out``."""
+    scored = score_texts(read(spark, root, "documents"))
+    return scored.select("doc_id", kept_from_training().alias("held_out"), *scored.columns[1:])
