@@ -33,7 +33,7 @@ DEPTH = 5
 TOP = 2
 END = 10
 #: At most this many runs, and this many words, are sent to every task.
-TABLE_ROWS = 1 << 21
+TABLE_ROWS = 1 << 20
 
 _WORD = np.int64(np.iinfo(np.int64).min)  # marks the keys of words; runs are not negative
 #: The end of a text counts as a word.
@@ -270,9 +270,9 @@ def most_used(table: DataFrame, rows: int) -> DataFrame:
     return table.where(F.col("uses") >= F.lit(2.0**power))
 
 
-def _lookup(table: DataFrame, rows: int) -> Lookup:
+def _lookup(table: DataFrame, rows: int, kind: type = np.float64) -> Lookup:
     found = most_used(table, rows).select("key", "value").toArrow()
-    return Lookup(found.column("key").to_numpy(), found.column("value").to_numpy())
+    return Lookup(found.column("key").to_numpy(), found.column("value").to_numpy().astype(kind))
 
 
 def score_texts(documents: DataFrame, trained: Column | None = None, id_column: str = "doc_id", text_column: str = "text",
@@ -293,7 +293,8 @@ def score_texts(documents: DataFrame, trained: Column | None = None, id_column:
     word_values = words.select("key", "uses", F.when(F.col("learned") > 0, chance).otherwise(-chance).alias("value"))
     run_values = weigh_runs(counts.where("key >= 0")).join(counts.select("key", "uses"), "key")
     values = stored(run_values.select("key", "uses", "value").union(word_values), "values")
-    word_table, run_table = _lookup(values.where("key < 0"), table_rows), _lookup(values.where("key >= 0"), table_rows)
+    word_table = _lookup(values.where("key < 0"), table_rows)
+    run_table = _lookup(values.where("key >= 0"), table_rows, np.float32)
     source = documents.select(
         F.struct(column(id_column).alias("id"), F.monotonically_increasing_id().alias("row")).alias("key"),
         column(text_column).cast("string").alias("text"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.byte_bpe import decode_tokens, encode_texts, read_ranks, token_digests
 from loanbook.llm.capture_index import look_up, write_archives, write_index
+from loanbook.llm.collocations import find_collocations
 from loanbook.llm.context_tree import held_out as kept_from_training
 from loanbook.llm.context_tree import score_texts
 from loanbook.llm.decontamination import find_contamination
@@ -119,3 +120,8 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document by a context tree that has not seen those marked ``held_out``."""
     scored = score_texts(read(spark, root, "documents"))
     return scored.select("doc_id", kept_from_training().alias("held_out"), *scored.columns[1:])
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most faithfully."""
+    return find_collocations(read(spark, root, "documents"))

@@ -29,12 +29,14 @@ from loanbook.llm.arrow_map import column
 from loanbook.storage import stored
 
 #: Texts are aligned in slices of about this many characters; a longer text is a slice of its own.
-SLICE_CHARACTERS = 8 << 20
-#: Different words of a slice are tokenized together, in runs of about this many characters.
-RUN_CHARACTERS = 1 << 18
+SLICE_CHARACTERS = 1 << 20
+#: Different words are tokenized together, in runs of about this many characters.
+RUN_CHARACTERS = 1 << 17
+#: A task forgets its words when it has met so many different ones.
+MOST_WORDS = 500_000
 
 #: Neither tokenizer has tokens that reach over a single space between two other characters, so texts are cut there and
-#: each different word of a slice is tokenized once.
+#: each different word is tokenized once.
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _INNER_SPACE = re.compile("[^▁]▁")
 
@@ -185,35 +187,57 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
 
 
-def align_texts(texts: list[str | None], both: Loaded) -> dict[str, pa.Array]:
+class WordBook:
+    """The alignments of the words that a task has met, in flat arrays."""
+
+    def __init__(self, both: Loaded) -> None:
+        self.both = both
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.sizes = np.zeros((3, 0), np.int32)  # tokens of A, tokens of B, groups
+        self.spelled = np.zeros(0, bool)
+        self.link_ends = np.zeros(0, np.int64)
+        self.links = np.zeros(0, np.int64)
+        self.written = pa.array([], pa.string())
+
+    def look_up(self, words: list[str]) -> np.ndarray:
+        """The place of each of these different words; new ones are aligned first."""
+        if len(self.places) > MOST_WORDS:
+            self.forget()
+        new = [word for word in words if word not in self.places]
+        if new:
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            found = align_all(new, self.both)
+            sizes = np.stack([np.diff(_offsets(ends)) for ends in (found.a, found.b, found.groups)]).astype(np.int32)
+            self.sizes = np.concatenate((self.sizes, sizes), axis=1)
+            self.spelled = np.concatenate((self.spelled, found.whole))
+            self.link_ends = np.concatenate((self.link_ends, len(self.links) + found.groups))
+            links = found.a_ids[found.a_cuts] * len(self.both.b_bytes) + found.b_ids[found.b_cuts]
+            self.links = np.concatenate((self.links, links))
+            self.written = pa.concat_arrays([self.written, _spelled(found)])
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+
+def align_texts(texts: list[str | None], book: WordBook) -> dict[str, pa.Array]:
     """Per text: numbers of tokens and groups, ``groups`` (the groups in writing) and ``links``, each a pair of ids packed
     as ``a * size of vocabulary B + b``. A text that either kind of tokens does not spell has none."""
     split = [_SINGLE_SPACE.split(text) if text else [] for text in texts]
     bounds = np.cumsum([0, *map(len, split)])
     coded = pa.array(chain.from_iterable(split), pa.string(), size=int(bounds[-1])).dictionary_encode()
-    if not len(coded):
-        zeros = pa.array(np.zeros(len(texts), np.int64))
-        empty = pa.array([[]] * len(texts), pa.list_(pa.int64()))
-        return {"n_a": zeros, "n_b": zeros, "n_groups": zeros, "groups": pa.array([""] * len(texts)), "links": empty}
-    found = align_all(coded.dictionary.to_pylist(), both)
-    codes = coded.indices.to_numpy()
-    unspelled = np.concatenate(([0], np.cumsum(~found.whole[codes])))[bounds]
+    codes = book.look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    unspelled = np.concatenate(([0], np.cumsum(~book.spelled[codes])))[bounds]
     kept = np.repeat(np.diff(unspelled) == 0, np.diff(bounds))
     codes, bounds = codes[kept], np.concatenate(([0], np.cumsum(kept)))[bounds]
-
-    def total(ends: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate(([0], np.cumsum(np.diff(_offsets(ends))[codes])))[bounds])
-
-    links = found.a_ids[found.a_cuts] * len(both.b_bytes) + found.b_ids[found.b_cuts]
-    sizes = np.diff(_offsets(found.groups))
-    n_groups = total(found.groups)
-    linked = links[_ranges((found.groups - sizes)[codes], sizes[codes])]
-    written = _spelled(found).take(pa.array(codes))
+    sizes = book.sizes[:, codes].astype(np.int64)
+    n_a, n_b, n_groups = (np.diff(np.concatenate(([0], np.cumsum(x)))[bounds]) for x in sizes)
+    linked = book.links[_ranges(book.link_ends[codes] - sizes[2], sizes[2])]
     return {
-        "n_a": pa.array(total(found.a)),
-        "n_b": pa.array(total(found.b)),
+        "n_a": pa.array(n_a),
+        "n_b": pa.array(n_b),
         "n_groups": pa.array(n_groups),
-        "groups": pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), written), ";"),
+        "groups": pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), book.written.take(pa.array(codes))), ";"),
         "links": pa.ListArray.from_arrays(pa.array(_offsets(np.cumsum(n_groups)), pa.int32()), pa.array(linked)),
     }
 
@@ -239,10 +263,10 @@ def align_documents(documents: DataFrame, pair: TokenizerPair, id_column: str =
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
 
-        both = pair.load()
+        book = WordBook(pair.load())
         for batch in batches:
             for row, size in _slices(batch.column(1)):
-                found = align_texts(batch.column(1).slice(row, size).to_pylist(), both)
+                found = align_texts(batch.column(1).slice(row, size).to_pylist(), book)
                 if digest_groups:
                     digests = [hashlib.sha256(x.as_buffer()).hexdigest() if len(x.as_buffer()) else "" for x in found["groups"]]
                     found["groups"] = pa.array(digests, pa.string())

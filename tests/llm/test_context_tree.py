@@ -1,6 +1,7 @@
 """Context-tree scores against a plain recursive tree, and word scores against counted words."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -99,13 +100,14 @@ def test_empty_table(documents):
     assert score_texts(documents([])).count() == 0
 
 
-def test_held_out_documents_are_better_explained_than_by_words_alone(spark):
-    """Made-up words of common syllables: the tree has seen their parts, the word counts have not."""
+def test_held_out_texts_cost_little_more_than_their_source_gives_away(spark):
+    """Made-up words of five syllables out of eight: nearly all are new, but the tree has seen their parts."""
     syllables = ["lo", "an", "car", "ti", "on", "pay", "ment", "re"]
-    words = [syllables[a] + syllables[b] + syllables[c] for a in range(8) for b in range(8) for c in range(8)]
-    texts = [(k, " ".join(words[(k * 37 + j * 11) % 512] for j in range(30))) for k in range(200)]
+    chosen = random.Random(5)
+    texts = [(k, " ".join("".join(chosen.choices(syllables, k=5)) for _ in range(30))) for k in range(200)]
     rows = [
         r for r in score_texts(spark.createDataFrame(texts, "doc_id int, text string")).collect()
         if zlib.crc32(str(r.doc_id).encode()) % 10 == 0
     ]
-    assert rows and all(r.score > r.base_score for r in rows)
+    source = 15 * 30 / (sum(len(text) + 1 for _, text in texts) / len(texts))  # bits of five choices per word, per byte
+    assert rows and all(source < r.bits_per_byte < 1.5 * source for r in rows)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanbook.llm.token_alignment import align_texts, alignment_statistics, read_tokenizers
+from loanbook.llm.token_alignment import WordBook, align_texts, alignment_statistics, read_tokenizers
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,7 @@ TEXTS = [
 
 
 def test_groups_equal_the_plain_walk(both):
-    found = align_texts(TEXTS * 2, both)
+    found = align_texts(TEXTS * 2, WordBook(both))
     expected = [plain(text, both) for text in TEXTS * 2]
     assert found["groups"].to_pylist() == [written(groups) for groups in expected]
     assert found["n_a"].to_pylist() == [sum(len(a) for a, _ in groups) for groups in expected]
@@ -69,7 +69,7 @@ def test_groups_equal_the_plain_walk(both):
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab éé \n\t'sç\U0001F9FF漢1.▁ -"), max_size=30), max_size=5))
 def test_any_text(both, texts):
-    assert align_texts(texts, both)["groups"].to_pylist() == [written(plain(text, both)) for text in texts]
+    assert align_texts(texts, WordBook(both))["groups"].to_pylist() == [written(plain(text, both)) for text in texts]
 
 
 def test_counts_cover_all_documents(spark, documents, pair, both):
