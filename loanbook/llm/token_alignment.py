@@ -31,13 +31,14 @@ from loanbook.storage import stored
 #: Texts are aligned in slices of about this many characters; a longer text is a slice of its own.
 SLICE_CHARACTERS = 1 << 20
 #: Different words are tokenized together, in runs of about this many characters.
-RUN_CHARACTERS = 1 << 17
+RUN_CHARACTERS = 1 << 16
 #: A task forgets its words when it has met so many different ones.
-MOST_WORDS = 500_000
+MOST_WORDS = 800_000
 
 #: Neither tokenizer has tokens that reach over a single space between two other characters, so texts are cut there and
 #: each different word is tokenized once.
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_OTHER_SPACE = re.compile(r"\s(?: |\Z)| \s|\A\s")
 _INNER_SPACE = re.compile("[^▁]▁")
 
 
@@ -95,6 +96,16 @@ def _byte_ends(coarse: np.ndarray, sizes: np.ndarray, character_ends: np.ndarray
     return character_ends[coarse] - (done[last] - done)
 
 
+def _coarse_ends(offsets: list[tuple[int, int]]) -> np.ndarray:
+    """Character at which each token of B ends, counting the space put before the text. Of the bytes of one character only
+    the last has a span; those before it belong to the same character."""
+    spans = np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
+    ends = np.where(spans[:, 0] == spans[:, 1], np.iinfo(np.int64).max, spans[:, 1] + 1)
+    if spans[0, 1] == 0:
+        ends[0] = 1  # the space before the text, where it is a token of its own
+    return np.minimum.accumulate(ends[::-1])[::-1]
+
+
 @dataclass
 class Alignment:
     """Tokens of both kinds for a list of words; ``a``, ``b`` and ``groups`` hold where those of each word end."""
@@ -112,31 +123,30 @@ class Alignment:
 def align_words(words: list[str], both: Loaded) -> Alignment:
     """Aligns words that stand between single spaces, all in one run of text."""
     text = " ".join(words)
-    first, second = both.a.encode(" " + text, add_special_tokens=False), both.b.encode(text, return_type="offset_mapping")
-    expected = (" " + text).encode()
-    if b"".join(map(both.a_bytes.__getitem__, first.ids)) != expected or (
-        b"".join(map(both.b_bytes.__getitem__, second["ids"])) != expected
+    first, plain = both.a.encode(" " + text, add_special_tokens=False), text.isascii()
+    second = {"ids": both.b.encode(text)} if plain else both.b.encode(text, return_type="offset_mapping")
+    a_list, b_list, expected = first.ids, second["ids"], (" " + text).encode()
+    if b"".join(map(both.a_bytes.__getitem__, a_list)) != expected or (
+        b"".join(map(both.b_bytes.__getitem__, b_list)) != expected
     ):
         if len(words) > 1:  # look for the words at fault
             middle = len(words) // 2
             return joined([align_words(words[:middle], both), align_words(words[middle:], both)])
         none, zero = np.zeros(0, np.int64), np.zeros(1, np.int64)
         return Alignment(none, none, none.astype(bool), none.astype(bool), zero, zero, zero, np.array([False]))
-    a_ids, b_ids = np.array(first.ids, np.int64), np.array(second["ids"], np.int64)
-    codes = np.frombuffer((" " + text).encode("utf-32-le"), np.uint32)
-    widths = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
-    character_ends = np.concatenate(([0], np.cumsum(widths)))
-    a_coarse = np.fromiter(chain.from_iterable(first.offsets), np.int64, 2 * len(a_ids))[1::2]
-    spans = np.fromiter(chain.from_iterable(second["offsets"]), np.int64, 2 * len(b_ids)).reshape(-1, 2)
-    # of the bytes of one character only the last has a span; those before it belong to the same character
-    ends = np.where(spans[:, 0] == spans[:, 1], np.iinfo(np.int64).max, spans[:, 1] + 1)
-    if len(ends) and spans[0, 1] == 0:
-        ends[0] = 1  # the space put before the text, where it is a token of its own
-    b_coarse = np.minimum.accumulate(ends[::-1])[::-1]
-    a_ends = _byte_ends(a_coarse, both.a_sizes[a_ids], character_ends)
-    b_ends = _byte_ends(b_coarse, both.b_sizes[b_ids], character_ends)
+    a_ids, b_ids = np.array(a_list, np.int64), np.array(b_list, np.int64)
+    word_ends = np.cumsum([len(word) + 1 for word in words])
+    if plain:  # every character is a byte, so no token ends within one
+        a_ends, b_ends = np.cumsum(both.a_sizes[a_ids]), np.cumsum(both.b_sizes[b_ids])
+    else:
+        codes = np.frombuffer((" " + text).encode("utf-32-le"), np.uint32)
+        widths = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+        character_ends = np.concatenate(([0], np.cumsum(widths)))
+        a_coarse = np.fromiter(chain.from_iterable(first.offsets), np.int64, 2 * len(a_ids))[1::2]
+        a_ends = _byte_ends(a_coarse, both.a_sizes[a_ids], character_ends)
+        b_ends = _byte_ends(_coarse_ends(second["offsets"]), both.b_sizes[b_ids], character_ends)
+        word_ends = character_ends[word_ends]
     a_cuts, b_cuts = (np.isin(x, y, assume_unique=True) for x, y in ((a_ends, b_ends), (b_ends, a_ends)))
-    word_ends = character_ends[np.cumsum([len(word) + 1 for word in words])]
     a, b = np.searchsorted(a_ends, word_ends, side="right"), np.searchsorted(b_ends, word_ends, side="right")
     return Alignment(a_ids, b_ids, a_cuts, b_cuts, a, b, np.cumsum(a_cuts)[a - 1], np.ones(len(words), bool))
 
@@ -208,6 +218,7 @@ class WordBook:
             self.forget()
         new = [word for word in words if word not in self.places]
         if new:
+            new.sort(key=str.isascii)  # words of ASCII characters alone need no offsets
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             found = align_all(new, self.both)
             sizes = np.stack([np.diff(_offsets(ends)) for ends in (found.a, found.b, found.groups)]).astype(np.int32)
@@ -220,10 +231,16 @@ class WordBook:
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
 
+def split_words(text: str | None) -> list[str]:
+    if not text:
+        return []
+    return _SINGLE_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+
+
 def align_texts(texts: list[str | None], book: WordBook) -> dict[str, pa.Array]:
     """Per text: numbers of tokens and groups, ``groups`` (the groups in writing) and ``links``, each a pair of ids packed
     as ``a * size of vocabulary B + b``. A text that either kind of tokens does not spell has none."""
-    split = [_SINGLE_SPACE.split(text) if text else [] for text in texts]
+    split = list(map(split_words, texts))
     bounds = np.cumsum([0, *map(len, split)])
     coded = pa.array(chain.from_iterable(split), pa.string(), size=int(bounds[-1])).dictionary_encode()
     codes = book.look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
