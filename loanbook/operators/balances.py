@@ -119,14 +119,19 @@ REST_COLUMNS = ("op_rest_base", "op_rest_perc_main", "op_rest_storage_main", "op
 def reconcile_balances(tables: Tables, group_by: str = "storage_type", fine_pct: Decimal = Decimal("0"),
                        tolerance: float = 0.01) -> DataFrame:
     """Computed balance against the lending system's remaining balance after each open loan's
-    latest journal operation (on that operation's date), normalised by principal, per group."""
-    ops = current_table(tables, "raw_operations", ["deposit_id", "op_date", *REST_COLUMNS]).where(
+    latest journal operation (on that operation's date), normalised by principal, per group.
+
+    Charges accrue by the rule of :func:`accrued_balance`: since the last payment up to that operation."""
+    ops = current_table(tables, "raw_operations", ["deposit_id", "op_vid", "op_date", *REST_COLUMNS]).where(
         F.col("deposit_id").isNotNull() & F.col("op_date").isNotNull()
     )
     last = (
         ops.groupBy("deposit_id")
-        .agg(F.max_by(F.struct("op_date", *REST_COLUMNS), F.struct("op_date", "op_id")).alias("_o"))
-        .select(F.col("deposit_id").alias("contract_id"), "_o.*")
+        .agg(
+            F.max_by(F.struct("op_date", *REST_COLUMNS), F.struct("op_date", "op_id")).alias("_o"),
+            F.max(F.when(F.col("op_vid").isin(*PAYMENT_KINDS), F.col("op_date"))).alias("paid_to"),
+        )
+        .select(F.col("deposit_id").alias("contract_id"), "_o.*", "paid_to")
     )
     observed = sum((F.coalesce(F.col(c), F.lit(0)) for c in REST_COLUMNS[1:]), F.coalesce(F.col(REST_COLUMNS[0]), F.lit(0)))
     loans = _loans_with_terms(tables).join(last, "contract_id", "inner")

@@ -110,23 +110,40 @@ def make_dictionary(makes: DataFrame) -> DataFrame:
     )
 
 
-def with_make_model(items: DataFrame, makes: DataFrame) -> DataFrame:
-    """``items`` with ``make``, ``model`` and ``outcome`` from their free ``model_text``.
+def alias_dictionary(makes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Listed makes and the aliases that stand for them, keyed as by :func:`make_dictionary`, with ``via_alias``.
+
+    Of entries with the same alias the one entered last (greatest ``alias_id``) counts. It is left out if its make is not
+    listed, or if the alias is itself a listed make. Spellings are compared without case and extra white space.
+    """
+    listed = make_dictionary(makes)
+    key = lambda name: F.lower(collapse_ws(F.col(name)))
+    latest = latest_per_key(
+        aliases.select(key("alias").alias("alias_key"), key("make").alias("make_key"), "alias_id"), "alias_key", "alias_id"
+    ).where("alias_key <> ''")
+    own = listed.select(F.col("make_key").alias("alias_key"))
+    named = latest.join(listed.select("make_key", "make"), "make_key").join(own, "alias_key", "left_anti").select(
+        F.col("alias_key").alias("make_key"), "make", F.substring_index("alias_key", " ", 1).alias("first_word")
+    )
+    return listed.withColumn("via_alias", F.lit(False)).unionByName(named.withColumn("via_alias", F.lit(True)))
+
+
+def match_makes(items: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``items`` with ``make``, ``model``, ``outcome`` and ``via_alias`` from their free ``model_text``.
 
-    The text (trimmed, inner white space collapsed) parses when it equals a listed make or
-    starts with one followed by a space; the longest such make wins. Makes are looked up by
-    the text's first word, so the cost is linear in the items.
-    Outcomes: 'parsed', 'unparsed', 'empty'.
+    The text (trimmed, inner white space collapsed) parses when it equals a spelling of ``dictionary`` or starts with one
+    followed by a space; the longest such spelling wins. Spellings are looked up by the text's first word, so the cost is
+    linear in the items. Outcomes: 'parsed', 'unparsed', 'empty'.
     """
     text = collapse_ws(F.col("model_text"))
     items = items.withColumns({"_text": text, "_first": F.substring_index(F.lower(text), " ", 1)})
-    longest_first = F.struct((-F.length("make_key")).alias("order"), "make_key", "make")
-    dictionary = make_dictionary(makes).groupBy(F.col("first_word").alias("_first")).agg(
+    longest_first = F.struct((-F.length("make_key")).alias("order"), "make_key", "make", "via_alias")
+    spellings = dictionary.groupBy(F.col("first_word").alias("_first")).agg(
         F.sort_array(F.collect_list(longest_first)).alias("_makes")
     )
     key = F.lower(F.col("_text"))
     fits = F.filter("_makes", lambda m: (key == m["make_key"]) | key.startswith(F.concat(m["make_key"], F.lit(" "))))
-    joined = items.join(dictionary, "_first", "left").withColumn("_m", F.get(fits, 0))
+    joined = items.join(spellings, "_first", "left").withColumn("_m", F.get(fits, 0))
     remainder = strip_ws(F.expr("substring(_text, length(_m.make_key) + 1)"))
     empty = F.col("_text").isNull() | (F.col("_text") == "")
     parsed = F.col("_m").isNotNull() & ~empty
@@ -135,9 +152,20 @@ def with_make_model(items: DataFrame, makes: DataFrame) -> DataFrame:
         F.when(parsed, F.col("_m.make")).alias("make"),
         F.when(parsed & (remainder != ""), remainder).alias("model"),
         F.when(empty, F.lit("empty")).when(parsed, F.lit("parsed")).otherwise(F.lit("unparsed")).alias("outcome"),
+        F.coalesce(parsed & F.col("_m.via_alias"), F.lit(False)).alias("via_alias"),
     )
 
 
+def with_make_model(items: DataFrame, makes: DataFrame) -> DataFrame:
+    """``items`` with ``make``, ``model`` and ``outcome``, recognised by the listed makes alone; see :func:`match_makes`."""
+    return match_makes(items, make_dictionary(makes).withColumn("via_alias", F.lit(False))).drop("via_alias")
+
+
+def recognise_makes(attributes: DataFrame, makes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per item, its make and model, recognised by the listed makes and by aliases for them."""
+    return match_makes(attributes.select("subject_id", "model_text"), alias_dictionary(makes, aliases)).drop("model_text")
+
+
 def split_make_model(attributes: DataFrame, makes: DataFrame) -> DataFrame:
     """Per item, its recognised make and the remaining model; see :func:`with_make_model`."""
     return with_make_model(attributes.select("subject_id", "model_text"), makes).drop("model_text")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import catalog
 from loanbook.plans.common import DEFAULT_UPLOAD
+from loanbook.sources import catalog_files
 from loanbook.sources.tables import Tables
 
 
@@ -47,3 +48,12 @@ def list_catalog(spark: SparkSession, root: str, upload: str = DEFAULT_UPLOAD) -
 def catalog_summary(spark: SparkSession, root: str, upload: str = DEFAULT_UPLOAD) -> DataFrame:
     """Catalog totals per class and source, with a synthetic-entry warning."""
     return catalog.catalog_summary(merged_catalog(spark, root, upload))
+
+
+def import_csv_sheets(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Read the CSV sheets in ``folder``: their lines go to ``<target>/lines``, and each file with a wrong header to
+    ``<target>/refused_files`` with the header expected and the one found. Returns the stored lines."""
+    records = catalog_files.read_catalog_files(spark, folder)
+    catalog_files.refused_files(records).write.mode("overwrite").parquet(f"{target}/refused_files")
+    catalog_files.accepted_lines(records).write.mode("overwrite").parquet(f"{target}/lines")
+    return spark.read.parquet(f"{target}/lines")

@@ -17,3 +17,5 @@ DEFAULT_LOGGED_DAY = dt.date(2026, 12, 31)
 DEFAULT_NOW = dt.datetime(2027, 1, 1, 9, 5, 0, tzinfo=dt.timezone.utc)
 # Client catalog upload imported by default.
 DEFAULT_UPLOAD = "sheet-2026-11-02"
+# First day of the daily loads.
+DEFAULT_FIRST_DAY = dt.date(2026, 9, 1)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import balances, cards, catalog, discovery
+from loanbook.operators import accrual_search, balances, cards, catalog, discovery
 from loanbook.plans.common import DEFAULT_AS_OF, DEFAULT_UPLOAD
 from loanbook.policy import DEFAULT_POLICY, Policy
 from loanbook.sources.tables import Tables
@@ -32,3 +32,8 @@ def loan_card(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, up
 def discovery_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every named profiling query's result rows, logged under its name."""
     return discovery.discovery_report(Tables(spark, root), as_of)
+
+
+def accrual_rule_search(spark: SparkSession, root: str) -> DataFrame:
+    """How well each reading of the accrual rule explains what the lending system charged, per storage type."""
+    return accrual_search.accrual_rule_search(Tables(spark, root))

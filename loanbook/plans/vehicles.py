@@ -25,3 +25,10 @@ def split_make_model(spark: SparkSession, root: str, upload: str = DEFAULT_UPLOA
     tables = Tables(spark, root)
     makes = catalog.merge_catalog(tables.catalog_sheet, upload).select("make")
     return vehicles.split_make_model(vehicles.vehicle_attributes(tables), makes)
+
+
+def vehicle_identity_aliases(spark: SparkSession, root: str, upload: str = DEFAULT_UPLOAD) -> DataFrame:
+    """Recognised make and remaining model per item, misspelt and foreign spellings of a make included."""
+    tables = Tables(spark, root)
+    makes = catalog.settle(catalog.merge_catalog(tables.catalog_sheet, upload).select("make"))
+    return vehicles.recognise_makes(vehicles.vehicle_attributes(tables), makes, tables.make_aliases)
