@@ -8,6 +8,7 @@ pieces of a corpus repeat, so the merges are folded over the distinct pieces onl
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Rows whose token ids are put together at a time.
 ROWS = 500
+#: Different pieces that are merged at a time.
+PIECES = 1 << 15
+#: Longer pieces are merged one by one.
+LONG_PIECE = 512
 
 _NONE = np.iinfo(np.int64).max
 
@@ -63,9 +68,45 @@ class Merges:
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all pieces, one after another, and how many each has. No piece may be empty."""
+        found = [self._encode_some(pieces.slice(k, PIECES)) for k in range(0, max(1, len(pieces)), PIECES)]
+        return np.concatenate([ids for ids, _ in found]), np.concatenate([sizes for _, sizes in found])
+
+    def _encode_long(self, ids: np.ndarray) -> list[int]:
+        """Merges of one piece from a heap of its ranked pairs, so that its time grows little faster than its length."""
+        size = len(ids)
+        tokens: list[int] = ids.tolist()
+        before, after = list(range(-1, size - 1)), [*range(1, size), -1]
+        ranks = self._rank(ids[:-1], ids[1:])
+        known = np.flatnonzero(ranks != _NONE)
+        heap = list(zip(ranks[known].tolist(), known.tolist(), ids[known].tolist(), ids[known + 1].tolist()))
+        heapq.heapify(heap)
+        pairs: dict[tuple[int, int], int] = {}
+
+        def offer(left: int, right: int) -> None:
+            pair = tokens[left], tokens[right]
+            if pair not in pairs:
+                pairs[pair] = int(self._rank(*(np.array([x], np.int64) for x in pair))[0])
+            if pairs[pair] != _NONE:
+                heapq.heappush(heap, (pairs[pair], left, *pair))
+
+        while heap:
+            rank, at, left, right = heapq.heappop(heap)
+            following = after[at]
+            if tokens[at] != left or following < 0 or tokens[following] != right:
+                continue  # one of the two was merged in the meantime
+            tokens[at], tokens[following] = rank, -1
+            after[at] = after[following]
+            if after[at] >= 0:
+                before[after[at]] = at
+                offer(at, after[at])
+            if before[at] >= 0:
+                offer(before[at], at)
+        return [token for token in tokens if token >= 0]
+
+    def _encode_some(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = pieces.cast(pa.large_binary())
         if not len(pieces):
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+            return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
         offsets = np.frombuffer(pieces.buffers()[1], dtype=np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
         ids = self.bytes[np.frombuffer(pieces.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]]
         names, sizes = np.arange(len(pieces)), np.diff(offsets)
@@ -75,6 +116,13 @@ class Merges:
             hit = whole.is_valid().to_numpy(zero_copy_only=False)
             done.append((np.array(list(self.unreached.values()))[whole.drop_null().to_numpy()], names[hit]))
             ids, names, sizes = ids[np.repeat(~hit, sizes)], names[~hit], sizes[~hit]
+        long = sizes > LONG_PIECE
+        if long.any():
+            ends = np.cumsum(sizes)
+            for k in np.flatnonzero(long):
+                merged = np.array(self._encode_long(ids[ends[k] - sizes[k] : ends[k]]), np.int64)
+                done.append((merged, np.full(len(merged), names[k])))
+            ids, names, sizes = ids[np.repeat(~long, sizes)], names[~long], sizes[~long]
         last = np.zeros(len(ids), dtype=bool)  # marks the last token of each piece, which has no right neighbour
         last[np.cumsum(sizes) - 1] = True
         ranks = np.where(last, _NONE, self._rank(ids, np.append(ids[1:], 0)))
@@ -104,7 +152,7 @@ class Merges:
             ranks[before] = self._rank(ids[before], ids[before + 1])
         ids, owner = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(owner, kind="stable")
-        return ids[order], np.bincount(owner, minlength=len(pieces))
+        return ids[order].astype(np.int32), np.bincount(owner, minlength=len(pieces))
 
 
 def encode_texts(
@@ -129,7 +177,7 @@ def encode_texts(
         bounds = lists.offsets.to_numpy()
         distinct = lists.values.dictionary_encode()
         ids, sizes = merges.encode(distinct.dictionary)
-        ids, starts = ids.astype(np.int32), np.cumsum(sizes) - sizes
+        starts = np.cumsum(sizes) - sizes
         used = distinct.indices.to_numpy()
         for row in range(0, len(names), ROWS):
             part = bounds[row : row + ROWS + 1]
@@ -138,6 +186,7 @@ def encode_texts(
             places = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], sizes[codes])
             found = pa.ListArray.from_arrays(pa.array(ends[part - part[0]].astype(np.int32)), pa.array(ids[places]))
             yield pa.RecordBatch.from_arrays([names.slice(row, ROWS), found], names=["id", "tokens"])
+        pa.default_memory_pool().release_unused()  # what a batch needed is not kept for the next
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall

@@ -169,9 +169,8 @@ def fit_language_model(
         .where(F.col("place") <= settings.documents)
         .drop("place")
     )
-    sample = documents.join(chosen, column(id_column) == F.col("picked")).select(
-        F.struct("language", "picked").alias("key"), column(text_column).alias("text")
-    )
+    texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text"))
+    sample = texts.join(chosen, F.col("id") == F.col("picked")).select(F.struct("language", "picked").alias("key"), "text")
     size = settings.window_bytes
 
     def cut(part: Texts) -> list:

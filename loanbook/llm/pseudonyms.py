@@ -107,10 +107,21 @@ def _iban(text: str, key: bytes, back: bool) -> str | None:
     return _refill(text, DIGITS + UPPER, plain[:2] + check + body)
 
 
+#: First digits of the country codes of one and of two digits; all others have three.
+_SHORT_CODES = re.compile(
+    "1|7|2[07]|3[0123469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+)
+
+
 def _phone(text: str, key: bytes, back: bool) -> str | None:
-    head, rest = re.match(r"(\+\d{1,3}(?=\D)|\+\d\d)?(.*)", text, re.S).groups()
-    digits = re.sub(r"\D", "", rest)
-    return (head or "") + _refill(rest, DIGITS, _permuted_digits(digits, key, "phone", back))
+    """The country code stays; a number without one counts as the same national number."""
+    digits = re.sub(r"\D", "", text)
+    code = ""
+    if text.startswith("+"):
+        short = _SHORT_CODES.match(digits)
+        code = short[0] if short else digits[:3]
+    national = digits[len(code) :]
+    return _refill(text, DIGITS, code + _permuted_digits(national, key, "phone", back)) if national else None
 
 
 def _social(text: str, key: bytes, back: bool) -> str | None:
@@ -209,7 +220,7 @@ KINDS = (
                   r"|(?<![\w.])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])", _phone),
     Kind("mail", r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-])", _mail),
     Kind("secret", r"(?i:(?<=token)|(?<=secret)|(?<=passwd)|(?<=password)|(?<=api_key)|(?<=apikey)|(?<=access_key))"
-                   r"""["']?\s{0,3}[=:]\s{0,3}["']?[\w+/=.-]{8,}""", _secret),
+                   r"""["']?\s{0,3}[=:]\s{0,3}["']?([\w+/=.-]{8,})""", _secret),
 )
 
 _ANY = {kind.name: re.compile(kind.pattern) for kind in KINDS}
@@ -223,9 +234,7 @@ def find_values(text: str) -> list[tuple[int, int, Kind]]:
     if "@" in text:
         found += [(m.start(), m.end(), k) for k in KINDS if k.name == "mail" for m in _ANY["mail"].finditer(text)]
     if _HINTS["secret"].search(text):
-        for m in _ANY["secret"].finditer(text):
-            value = re.search(r"[\w+/=.-]{8,}$", m[0])
-            found.append((m.start() + value.start(), m.end(), KINDS[-1]))
+        found += [(*m.span(1), KINDS[-1]) for m in _ANY["secret"].finditer(text)]
     if _DIGIT.search(text):
         found += [(start, end, KINDS[0]) for start, end in _iban_spans(text)]
         found += [(m.start(), m.end(), k) for k in KINDS[1:-2] for m in _ANY[k.name].finditer(text)]

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.arrow_map import column, map_texts
@@ -120,8 +120,9 @@ def fit_severity(
     """Learns the severity model from documents flagged toxic (label above 0) or not.
 
     Spark counts in how many flagged and other documents each word stands; words that mark flagged documents become
-    the features. Flagged documents are graded 1, 2, ... by how often they use those words, in equal parts. Labels that
-    are null are ignored; without flagged documents the model rejects nothing.
+    the features. Flagged documents are graded 1, 2, ... in equal parts, by how often they use words that mark the flagged
+    documents of the other half of the sample: no document has a say in its own grade. Labels that are null are ignored;
+    without both flagged and other documents the model rejects nothing.
     """
     picked = (
         labels.where(column(label_column).isNotNull() & column(id_column).isNotNull())
@@ -129,9 +130,10 @@ def fit_severity(
         .orderBy(F.xxhash64("labelled"), "labelled", "flag")
         .limit(settings.labelled_rows)
     )
+    texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text"))
     # at most labelled_rows pairs of numbers
-    sample = documents.join(F.broadcast(picked), column(id_column) == F.col("labelled")).select(
-        "flag", column(text_column).alias("text")
+    sample = texts.join(F.broadcast(picked), F.col("id") == F.col("labelled")).select(
+        F.struct("flag", F.pmod(F.xxhash64("labelled"), F.lit(2)).cast("int").alias("half")).alias("key"), "text"
     )
 
     def distinct_words(part: Texts) -> list:
@@ -143,24 +145,33 @@ def fit_severity(
         bounds = np.searchsorted(texts[first], np.arange(len(part) + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(bounds, hashes[first].view(np.int64))]
 
-    totals = {r["flag"]: r["n"] for r in sample.groupBy("flag").agg(F.count("*").alias("n")).collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic:
+    totals = {tuple(r["key"]): r["n"] for r in sample.groupBy("key").agg(F.count("*").alias("n")).collect()}
+    if not all(any(flag == wanted for flag, _ in totals) for wanted in (0, 1)):
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([20.0]))
-    share = F.col("docs") / F.lit(toxic + clean)
-    error = F.sqrt(share * (1 - share) * F.lit(1 / toxic + 1 / max(clean, 1)) + F.lit(1e-12))
+
+    def marks(halves: tuple[int, ...]) -> Column:
+        """Whether a word marks flagged documents, judged by those of some halves."""
+        toxic, clean = (max(1, sum(totals.get((flag, half), 0) for half in halves)) for flag in (1, 0))
+        hits, others = (sum((F.col(f"{name}{half}") for half in halves), F.lit(0)) for name in ("hits", "others"))
+        share = (hits + others) / F.lit(toxic + clean)
+        error = F.sqrt(share * (1 - share) * F.lit(1 / toxic + 1 / clean) + F.lit(1e-12))
+        return (hits >= settings.least_documents) & ((hits / toxic - others / clean) / error >= settings.least_deviation)
+
+    counted = map_texts(sample, "key", "text", distinct_words, "words array<bigint>").select("key.*", F.explode("words").alias("word"))
     chosen = (
-        map_texts(sample, "flag", "text", distinct_words, "words array<bigint>")
-        .select("flag", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.sum("flag").alias("hits"), F.count("*").alias("docs"))
-        .where(F.col("hits") >= settings.least_documents)
-        .withColumn("deviation", (F.col("hits") / toxic - (F.col("docs") - F.col("hits")) / max(clean, 1)) / error)
-        .where(F.col("deviation") >= settings.least_deviation)
-        .select("word")
+        counted.groupBy("word")
+        .agg(*(
+            F.count_if((F.col("flag") == flag) & (F.col("half") == half)).alias(f"{name}{half}")
+            for flag, name in ((1, "hits"), (0, "others")) for half in (0, 1)
+        ))
+        .where(marks((0, 1)))
+        .select("word", marks((1,)).alias("grades0"), marks((0,)).alias("grades1"))
         .toArrow()
     )
-    vocabulary = np.sort(chosen.column("word").to_numpy().astype(np.int64).view(np.uint64))
+    vocabulary = chosen.column("word").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(vocabulary)
+    vocabulary = vocabulary[order]
+    grading = np.stack([chosen.column(k).to_numpy().astype(bool)[order] for k in ("grades0", "grades1")])
 
     def features(part: Texts) -> list:
         texts, at = _known_words(part, vocabulary)
@@ -168,17 +179,20 @@ def fit_severity(
         bounds = np.searchsorted(texts[order], np.arange(len(part) + 1)).astype(np.int32)
         return [pa.ListArray.from_arrays(bounds, at[order].astype(np.int32))]
 
-    table = map_texts(sample, "flag", "text", features, "words array<int>").toArrow()
+    table = map_texts(sample, "key", "text", features, "words array<int>").select("key.*", "words").toArrow()
     # the same sums whatever order the rows came in
-    rows = sorted(zip(table.column("flag").to_pylist(), table.column("words").to_pylist()))
-    flags = np.array([flag for flag, _ in rows])
+    rows = sorted(zip(*(table.column(name).to_pylist() for name in ("flag", "half", "words"))))
+    flags = np.array([flag for flag, _, _ in rows])
+    # a document is graded by words that other documents have marked
+    strength = np.array([grading[half][words].sum() if words else 0 for _, half, words in rows])
+    rows = [(flag, words) for flag, _, words in rows]
     uses = np.array([len(words) for _, words in rows])
     cells = np.repeat(np.arange(len(rows)), uses) * len(vocabulary) + np.array([w for _, words in rows for w in words], np.int64)
     cells, values = np.unique(cells, return_counts=True)
     size = max(1, len(vocabulary))
     counts = SparseCounts(cells // size, cells % size, values.astype(np.float64), (len(rows), len(vocabulary)))
-    cuts = np.unique(np.quantile(uses[flags == 1], np.arange(1, settings.toxic_grades) / settings.toxic_grades))
-    grades = np.where(flags == 1, 1 + np.searchsorted(cuts, uses, side="left"), 0)
+    cuts = np.unique(np.quantile(strength[flags == 1], np.arange(1, settings.toxic_grades) / settings.toxic_grades))
+    grades = np.where(flags == 1, 1 + np.searchsorted(cuts, strength, side="left"), 0)
     grades = np.unique(grades, return_inverse=True)[1] if 0 in grades else grades
     weights, thresholds = fit_thresholds(counts, grades, settings)
     return SeverityModel(vocabulary, weights, thresholds)

@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +48,19 @@ def test_pieces_are_merged_by_rank_not_from_left_to_right():
     assert encode(tokens[:258], [b"abc", b"aabc"]) == [[97, 256], [97, 97, 256]]
     # merges turn "abcd" into "a", "bc", "d", but a piece that is a token stays whole
     assert encode([*tokens[:257], b"abcd", b"abcde"], [b"abcd", b"abcda", b"abcde"]) == [[257], [97, 256, 100, 97], [258]]
+
+
+def test_long_pieces_are_merged_as_short_ones(ranks):
+    pick = random.Random(2)
+    pieces = ["".join(pick.choices("etaoin shr".replace(" ", ""), k=n)) for n in (513, 2000, 5000)] + ["a" * 3001]
+    merges = Merges(ranks)
+    ids, sizes = merges.encode(pa.array([x.encode() for x in pieces], pa.binary()))
+    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks={t: k for k, t in enumerate(ranks)}, special_tokens={})
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [encoding.encode_ordinary(x) for x in pieces]
+    start = time.time()
+    merges.encode(pa.array([("".join(pick.choices("etaoinshr", k=300_000))).encode()], pa.binary()))
+    assert time.time() - start < 30
+
+
+def test_empty_table(documents, ranks):
+    assert decode_tokens(encode_texts(documents([]), ranks), ranks).count() == 0

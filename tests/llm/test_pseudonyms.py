@@ -62,3 +62,22 @@ def test_tables_keep_their_rows_and_columns(documents):
     kept = with_pseudonyms(rows, KEY)
     assert kept.schema == rows.schema and [r.text for r in kept.collect()] == [r.text for r in found]
     assert pseudonymise_texts(documents([]), KEY).count() == 0
+
+
+def test_a_secret_has_one_pseudonym_however_it_is_written():
+    value = "deadbeef01234567"  # made up
+    forms = ["token={}", "token: {}", 'token = "{}"', "api_key={}", "'secret': '{}'", "password={}"]
+    found = {pseudonymise(form.format(value), KEY)[0].replace(form.split("{}")[0], "").rstrip("\"'") for form in forms}
+    assert len(found) == 1 and value not in found
+    assert all(int(new, 16) >= 0 and len(new) == 16 for new in found)
+
+
+@pytest.mark.parametrize("code, national", [("1", "5551234567"), ("7", "9121234567"), ("49", "15112345678"), ("44", "7911123456"), ("380", "441234567")])
+def test_a_phone_number_has_one_pseudonym_however_it_is_spaced(code, national):
+    """The numbers are made up."""
+    forms = [f"+{code}{national}", f"+{code} {national[:3]} {national[3:6]} {national[6:]}", f"+{code}-{national[:3]}-{national[3:6]}-{national[6:]}"]
+    found = [pseudonymise(form, KEY) for form in forms]
+    digits = {"".join(c for c in text if c.isdigit()) for text, _ in found}
+    assert [kinds for _, kinds in found] == [["phone"]] * 3
+    assert len(digits) == 1 and digits.pop().startswith(code) and found[0][0] != forms[0]
+    assert [pseudonymise(text, KEY, back=True)[0] for text, _ in found] == forms
