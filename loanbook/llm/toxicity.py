@@ -31,7 +31,7 @@ class FitSettings:
     steps: int = 1500
     learning_rate: float = 0.05
     #: Precision of the normal prior of a weight. It counts once, not per document, so more documents outweigh it.
-    ridge: float = 1.0
+    ridge: float = 0.2
 
 
 @dataclass(frozen=True)
