@@ -33,7 +33,7 @@ SLICE_CHARACTERS = 1 << 20
 #: Different words are tokenized together, in runs of about this many characters.
 RUN_CHARACTERS = 1 << 16
 #: A task forgets its words when it has met so many different ones.
-MOST_WORDS = 800_000
+MOST_WORDS = 600_000
 
 #: Neither tokenizer has tokens that reach over a single space between two other characters, so texts are cut there and
 #: each different word is tokenized once.
