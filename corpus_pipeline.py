@@ -31,6 +31,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """As :func:`_keyed`, but with the id itself as key where no other row has it: ids take far less room than hashes in
+    the many tables of a similarity join."""
+    again = F.col("`id again`")
+    shared = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids").withColumn("id again", F.lit(True))
+    own = F.when(again.isNull(), F.col("doc_id").cast("bigint"))
+    return docs.join(shared, "doc_id", "left").select(*docs.columns, F.coalesce(own, F.xxhash64("doc_id", "text")).alias(KEY))
+
+
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
     """``keyed`` but for the keys in ``rejected``. They are written first: from the size of their table Spark decides
     whether texts must be shuffled to drop them."""
@@ -48,7 +57,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near duplicates, and one of rows with the same id and text.
     Texts without words are no duplicates of each other."""
-    keyed = _keyed(docs)
+    keyed = _numbered(docs)
     classes = stored(near_duplicate_classes(keyed, NEAR_DUPLICATES, id_column=KEY), "classes")
     shared = classes.where(F.col("component_id") != F.col(f"`{KEY}`")).select("component_id").distinct()
     members = classes.join(shared, "component_id", "left_semi").join(keyed.select(KEY, "doc_id"), KEY)
