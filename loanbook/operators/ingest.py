@@ -10,8 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from loanbook.functions.time import utc_date
 from loanbook.operators.current import latest_per_key
 from loanbook.sources.tables import LINEAGE_COLUMNS, RAW_TABLE_KEYS, Tables
 
@@ -99,9 +99,11 @@ def load_reconciliation(tables: Tables) -> DataFrame:
 
 
 def latest_load_rows(raw: DataFrame) -> DataFrame:
-    """Rows of every load on the latest load date (UTC) present; exact copies stay."""
-    latest_day = raw.select(F.max(utc_date(F.col("loaded_at")))).scalar()
-    return raw.where(utc_date(F.col("loaded_at")) == latest_day)
+    """Rows of every load on the latest load date (UTC) present; exact copies stay.
+
+    The load time itself is compared with the start of that date, so files of older loads are skipped."""
+    newest = F.unix_seconds(raw.select(F.max("loaded_at")).scalar())
+    return raw.where(F.col("loaded_at") >= F.timestamp_seconds(newest - newest % 86400))
 
 
 def map_contracts(contracts: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -126,10 +128,10 @@ def map_contracts(contracts: DataFrame, loaded_at: dt.datetime) -> DataFrame:
 
 
 def append_loans_raw(rows: DataFrame, target: str) -> int:
-    """Append rows to the loans_raw table at ``target`` with its explicit schema; returns the
-    number of rows appended (counted by an observation on the write itself)."""
-    expected = [f.split(" ")[0] for f in LOANS_RAW_SCHEMA.split(", ")]
-    typed = rows.select(*expected)
+    """Append rows to the loans_raw table at ``target`` with its explicit names and types, a value that its type cannot
+    hold failing the write; returns the number of rows appended (counted by an observation on the write itself)."""
+    expected = T.StructType.fromDDL(LOANS_RAW_SCHEMA)
+    typed = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in expected))
     observed = Observation("loans_raw_append")
     typed.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
     try:

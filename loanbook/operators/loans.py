@@ -195,14 +195,11 @@ def daily_status_notice(tables: Tables, loans_raw_path: str, as_of: dt.date, loa
     from loanbook.operators.ingest import append_loans_raw, latest_load_rows, map_contracts
 
     snapshot = latest_load_rows(tables.raw_contracts)
+    dated = snapshot.where(F.col("plan_close_date").isNotNull())
+    if dated.isEmpty():
+        raise ValueError("no snapshot loan has a due date; nothing was appended")
     appended = append_loans_raw(map_contracts(snapshot, loaded_at), loans_raw_path)
-    picked = snapshot.where(F.col("plan_close_date").isNotNull()).agg(
-        F.min_by(F.struct("contract_id", "plan_close_date"), F.col("contract_id")).alias("_p")
-    )
-    checked = picked.select(
-        F.when(F.col("_p").isNull(), F.raise_error(F.lit("no snapshot loan has a due date")))
-        .otherwise(F.col("_p")).alias("_p")
-    )
+    checked = dated.agg(F.min_by(F.struct("contract_id", "plan_close_date"), F.col("contract_id")).alias("_p"))
     due = F.col("_p.plan_close_date")
     offset = offset_days(_as_date(as_of), due)
     return checked.select(
