@@ -33,7 +33,7 @@ SLICE_CHARACTERS = 1 << 20
 #: Different words are tokenized together, in runs of about this many characters.
 RUN_CHARACTERS = 1 << 16
 #: A task forgets its words when it has met so many different ones.
-MOST_WORDS = 600_000
+MOST_WORDS = 300_000
 
 #: Neither tokenizer has tokens that reach over a single space between two other characters, so texts are cut there and
 #: each different word is tokenized once.
@@ -58,6 +58,11 @@ def read_tokenizers(folder: str, byte_level: str = "byte_bpe_50k.json", pieces:
         return TokenizerPair(a.read(), b.read())
 
 
+def link_type(a_size: int, b_size: int) -> type:
+    """The smallest integers that hold a pair of ids from vocabularies of these sizes."""
+    return np.int32 if a_size * b_size < 1 << 31 else np.int64
+
+
 def _byte_characters() -> dict[str, int]:
     """The character that a byte-level vocabulary writes for each byte: itself if it can be printed, else one from 256 on."""
     printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -85,6 +90,7 @@ class Loaded:
             bytes([int(name[3:5], 16)]) if self.b.is_byte(k) else name.replace("▁", " ").encode()
             for k, name in enumerate(names)
         ]
+        self.link_type = link_type(len(self.a_bytes), len(self.b_bytes))
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
 
 
@@ -209,7 +215,7 @@ class WordBook:
         self.sizes = np.zeros((3, 0), np.int32)  # tokens of A, tokens of B, groups
         self.spelled = np.zeros(0, bool)
         self.link_ends = np.zeros(0, np.int64)
-        self.links = np.zeros(0, np.int64)
+        self.links = np.zeros(0, self.both.link_type)
         self.written = pa.array([], pa.string())
 
     def look_up(self, words: list[str]) -> np.ndarray:
@@ -226,7 +232,7 @@ class WordBook:
             self.spelled = np.concatenate((self.spelled, found.whole))
             self.link_ends = np.concatenate((self.link_ends, len(self.links) + found.groups))
             links = found.a_ids[found.a_cuts] * len(self.both.b_bytes) + found.b_ids[found.b_cuts]
-            self.links = np.concatenate((self.links, links))
+            self.links = np.concatenate((self.links, links.astype(self.both.link_type)))
             self.written = pa.concat_arrays([self.written, _spelled(found)])
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
@@ -288,9 +294,12 @@ def align_documents(documents: DataFrame, pair: TokenizerPair, id_column: str =
                     digests = [hashlib.sha256(x.as_buffer()).hexdigest() if len(x.as_buffer()) else "" for x in found["groups"]]
                     found["groups"] = pa.array(digests, pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, size), *found.values()], names=["id", *found])
+            pa.default_memory_pool().release_unused()  # what a batch needed is not kept for the next
+        book.forget()
 
-    kind = source.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>"
+    kind, loaded = source.schema["id"].dataType.simpleString(), pair.load()
+    link = "int" if loaded.link_type is np.int32 else "bigint"
+    schema = f"id {kind}, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<{link}>"
     return source.mapInArrow(align, schema).withColumnRenamed("id", id_column)
 
 
@@ -320,10 +329,12 @@ def score_links(aligned: DataFrame, counts: DataFrame, vocabulary_b: int, id_col
         for batch in batches:
             lists = batch.column(len(kept))
             bounds = lists.offsets.to_numpy()
-            at = np.searchsorted(links, lists.values.to_numpy()[bounds[0] : bounds[-1]])
+            at = np.searchsorted(links, lists.values.to_numpy()[bounds[0] : bounds[-1]]).astype(np.int32)
             sums = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[bounds - bounds[0]] for x in (best, uses)]
             arrays = [*batch.columns[: len(kept)], *(pa.array(np.diff(x)) for x in sums)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*kept, "n_best", "count_sum"])
+            del lists, at, sums
+            pa.default_memory_pool().release_unused()
 
     return aligned.select(*map(column, kept), "links").mapInArrow(score, f"{fields}, n_best bigint, count_sum bigint")
 
