@@ -76,8 +76,8 @@ def parse_money(cell: Column) -> Column:
 
     With both ',' and '.', commas group thousands. A sole comma whose tail is not three
     characters is a decimal point; any other comma groups thousands. Returns
-    ``(value DECIMAL(18,2), error)`` rounded half up to cents, errors 'not_a_number' and
-    'negative'; a blank mark gives NULL without error.
+    ``(value DECIMAL(18,2), error)`` rounded half up to cents, errors 'not_a_number',
+    'negative' and 'too_large'; a blank mark gives NULL without error.
     """
     trimmed = strip_ws(cell)
     kept = F.regexp_replace(trimmed, r"[^0-9,.\-]", "")
@@ -91,10 +91,12 @@ def parse_money(cell: Column) -> Column:
     dec, parses = _number(normalised)
     blank = is_blank_mark(trimmed)
     negative = F.coalesce(dec < 0, F.lit(False))
+    fitting = F.round(dec, 2).try_cast("decimal(18,2)")
     error = (
         F.when(blank, F.lit(None).cast("string"))
         .when(~parses, F.lit("not_a_number"))
         .when(negative, F.lit("negative"))
+        .when(fitting.isNull(), F.lit("too_large"))
     )
-    value = F.when(~blank & parses & ~negative, F.round(dec, 2).try_cast("decimal(18,2)"))
+    value = F.when(~blank & parses & ~negative, fitting)
     return F.struct(value.alias("value"), error.alias("error"))

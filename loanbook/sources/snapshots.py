@@ -119,9 +119,11 @@ def extract_days(tables: Tables, first_day: dt.date, last_day: dt.date, target_r
     """Extract each day of the range whose fingerprint equals the first one on record.
 
     Per day: ``outcome`` (``extracted`` or ``stopped``), the ``differences`` found, and the tables and lines written. On a
-    stopped day nothing is written; a day without a fingerprint differs in every table."""
+    stopped day nothing is extracted, and both sides of each difference go to ``<target_root>/_differences/<date>``; a day
+    without a fingerprint differs in every table."""
     spark = tables.spark
-    counts = fingerprint_drift(tables.source_columns).groupBy("run_date").count()
+    found = fingerprint_drift(tables.source_columns)
+    counts = found.groupBy("run_date").count()
     drift = {r["run_date"]: r["count"] for r in counts.where(F.col("run_date").between(first_day, last_day)).collect()}
     measured = {r[0] for r in tables.source_columns.select("run_date").distinct().collect()}
     baseline = F.col("run_date") == F.lit(min(measured)).cast("date")
@@ -131,6 +133,7 @@ def extract_days(tables: Tables, first_day: dt.date, last_day: dt.date, target_r
         day = first_day + dt.timedelta(days=n)
         differences = drift.get(day, 0) if day in measured else known
         if differences:
+            found.where(F.col("run_date") == F.lit(day)).write.mode("overwrite").parquet(f"{target_root}/_differences/{day}")
             results.append((day, "stopped", differences, 0, 0))
             continue
         written = extract_snapshot(tables, day, target_root).agg(F.count("*"), F.sum("lines")).first()

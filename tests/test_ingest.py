@@ -4,10 +4,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from loanbook.functions.parsing import parse_money
 from loanbook.operators import ingest
 from loanbook.operators.loans import daily_status_notice
 from loanbook.sources.fingerprint import landing_type_guard, raw_schema_from_fingerprint
+from loanbook.sources.snapshots import extract_days
 from loanbook.sources.tables import Tables
 from tests.builders import contract, d, write_tables
 
@@ -69,3 +72,18 @@ def test_notice_of_the_first_dated_loan_or_no_append_at_all(spark, scratch_dir):
     with pytest.raises(ValueError, match="due date"):
         daily_status_notice(undated, f"{scratch_dir}/loans", d(3, 3), RUN_AT)
     assert spark.read.parquet(f"{scratch_dir}/loans").count() == 3
+
+
+def test_a_stopped_day_leaves_its_differences(spark, small, scratch_dir):
+    tables = Tables(spark, small)
+    days = extract_days(tables, d(11, 1), d(11, 5), scratch_dir).where("outcome = 'stopped'").collect()
+    assert days
+    for day in days:
+        rows = spark.read.parquet(f"{scratch_dir}/_differences/{day.run_date}")
+        assert rows.count() == day.differences and {"expected_type", "measured_type"} <= set(rows.columns)
+
+
+def test_a_price_too_large_for_its_column_is_an_error(spark):
+    cells = spark.createDataFrame([("99999999999999999",), ("1" * 60,), ("18000",), ("-5",)], "cell string")
+    found = [tuple(r[0]) for r in cells.select(parse_money(F.col("cell"))).collect()]
+    assert found == [(None, "too_large"), (None, "too_large"), (Decimal("18000.00"), None), (None, "negative")]
