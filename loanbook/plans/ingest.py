@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import ingest
+from loanbook.operators import ingest, reference_audit
 from loanbook.plans.common import DEFAULT_LOGGED_DAY, DEFAULT_NOW
 from loanbook.sources import fingerprint, snapshots
 from loanbook.sources.tables import RAW_TABLE_KEYS, Tables
@@ -47,3 +47,8 @@ def append_contracts_to_loans(spark: SparkSession, root: str, target: str, loade
 def gated_extraction(spark: SparkSession, root: str, target: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Extract a snapshot for every day of a range, both ends included, unless the source's columns changed that day."""
     return snapshots.extract_days(Tables(spark, root), first_day, last_day, target)
+
+
+def raw_reference_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per relation between raw tables and day: references whose target landed in time, later, or never."""
+    return reference_audit.raw_reference_audit(Tables(spark, root))
