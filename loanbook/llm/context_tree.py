@@ -320,7 +320,7 @@ def score_texts(documents: DataFrame, trained: Column | None = None, id_column:
                 )
                 arrays = [
                     np.diff(found.word_bounds), np.diff(found.run_bounds), sums((word_found & (base < 0)).astype(np.int64), found.word_bounds),
-                    sums(np.where(word_found, -np.abs(base), 0.0), found.word_bounds), sums(np.where(run_found, own, 0.0), found.run_bounds),
+                    sums(np.where(word_found, -np.abs(base), 0.0), found.word_bounds), sums(np.where(run_found, own.astype(np.float64), 0.0), found.run_bounds),
                 ]
                 ids = batch.column(0).slice(part.first_row, len(part))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, arrays), others], names=names)
