@@ -1,12 +1,14 @@
 """Finds benchmark passages in training documents by winnowing.
 
-Of the k-grams in every run of ``window_words`` words, the one with the smallest hash is kept as the run's fingerprint.
-Equal runs have equal fingerprints, so a filter of the items' fingerprints spares most runs of the documents the join,
-which compares whole runs by their hashes. Items shorter than a run are fingerprinted as a whole.
+Of the k-grams in every run of ``window_words`` words, the one with the smallest hash is selected. Equal runs select the same
+k-gram, so joining the selected k-grams of documents and items misses no shared run, though only about a third of all
+k-grams are selected. Each hit is then extended to the runs around it, which are compared as a whole. Items shorter than a
+run are their own single k-gram.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +22,8 @@ from loanbook.llm.words import (
     ALPHANUMERIC, Texts, Words, find_words, hash_spans, hash_windows, lower_ascii, mix, whole_windows,
 )
 
-_RUNS = pa.struct([("at", pa.int64()), ("length", pa.int32()), ("fingerprint", pa.int64()), ("run", pa.int64())])
-_SCHEMA = "n_words bigint, runs array<struct<at bigint, length int, fingerprint bigint, run bigint>>"
+_PRINTS = pa.struct([("at", pa.int64()), ("length", pa.int32()), ("fingerprint", pa.int64()), ("runs", pa.list_(pa.int64()))])
+_SCHEMA = "n_words bigint, prints array<struct<at bigint, length int, fingerprint bigint, runs array<bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,12 @@ def _text_words(part: Texts) -> tuple[Words, np.ndarray]:
     return words, hash_spans(part.data, words.starts, words.ends)
 
 
-def run_fingerprints(hashes: np.ndarray, settings: WinnowSettings) -> np.ndarray:
-    """Per run of ``window_words`` words, the smallest hash among its k-grams."""
-    grams = hash_windows(hashes, settings.gram_words)
-    size = max(0, len(hashes) - settings.window_words + 1)
-    least = grams[:size].copy()
-    for k in range(1, settings.window_words - settings.gram_words + 1):
-        np.minimum(least, grams[k : k + size], out=least)
-    return least
+def select_minima(grams: np.ndarray, starts: np.ndarray, competing: int) -> np.ndarray:
+    """Places of the smallest hashes among the ``competing`` ones from each start; of equal ones the last counts."""
+    place = starts
+    for k in range(1, competing):
+        place = np.where(grams[starts + k] <= grams[place], starts + k, place)
+    return np.unique(place)
 
 
 def _whole(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -55,21 +55,56 @@ def _whole(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(hash_windows(hashes, length) + np.uint64(length))
 
 
-def _lists(words: Words, found: list[tuple[np.ndarray, int, np.ndarray, np.ndarray]]) -> list:
-    """Per text its number of words, and its runs as ``(at, length, fingerprint, run)``."""
-    at, length, fingerprint, run = (
-        np.concatenate([np.broadcast_to(x[k], len(x[0])) for x in found]) for k in range(4)
-    )
+@dataclass
+class Prints:
+    """Selected k-grams: the place of the first run around each, the words in a run, and the hashes of all runs around it."""
+
+    at: np.ndarray
+    length: int
+    fingerprints: np.ndarray
+    runs: pa.ListArray
+
+
+def _list_array(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+
+
+def winnow(
+    words: Words, hashes: np.ndarray, settings: WinnowSettings, known: Callable[[np.ndarray], np.ndarray] | None = None
+) -> Prints:
+    """The selected k-grams of all texts, or those of them that are ``known``, with the runs that hold them."""
+    size, spare = settings.window_words, settings.window_words - settings.gram_words
+    grams = hash_windows(hashes, settings.gram_words)
+    at = select_minima(grams, np.flatnonzero(whole_windows(words, size)), spare + 1)
+    if known:
+        at = at[known(grams[at])]
+    texts = np.searchsorted(words.bounds, at, side="right") - 1
+    starts = at[:, None] + np.arange(-spare, 1)
+    inside = (starts >= words.bounds[texts, None]) & (starts + size <= words.bounds[texts + 1, None])
+    first = at - spare + inside.argmax(axis=1)
+    return Prints(first, size, grams[at], _list_array(inside.sum(axis=1), _whole(hashes, size)[starts[inside]]))
+
+
+def _short(hashes: np.ndarray, at: np.ndarray, length: int) -> Prints:
+    """Runs that are shorter than a window; each is its own fingerprint."""
+    return Prints(at, length, hashes[at], _list_array(np.ones(len(at), int), hashes[at]))
+
+
+def _lists(words: Words, found: list[Prints]) -> list:
+    """Per text its number of words and its prints, placed by words from the start of the text."""
+    at = np.concatenate([x.at for x in found])
     order = np.argsort(at, kind="stable")
     at = at[order]
     bounds = np.searchsorted(at, words.bounds)
     at = at - np.repeat(words.bounds[:-1], np.diff(bounds))
-    runs = pa.StructArray.from_arrays(
-        [pa.array(at, pa.int64()), pa.array(length[order].astype(np.int32)),
-         pa.array(fingerprint[order].view(np.int64)), pa.array(run[order].view(np.int64))],
-        fields=list(_RUNS),
+    length = np.concatenate([np.full(len(x.at), x.length, np.int32) for x in found])[order]
+    fingerprints = np.concatenate([x.fingerprints for x in found])[order].view(np.int64)
+    runs = pa.concat_arrays([x.runs for x in found]).take(pa.array(order))
+    prints = pa.StructArray.from_arrays(
+        [pa.array(at, pa.int64()), pa.array(length), pa.array(fingerprints), runs], fields=list(_PRINTS)
     )
-    return [words.counts.astype(np.int64), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), runs)]
+    return [words.counts.astype(np.int64), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), prints)]
 
 
 def find_contamination(
@@ -90,56 +125,50 @@ def find_contamination(
     """
     size = settings.window_words
 
-    def item_runs(part: Texts) -> list:
+    def item_prints(part: Texts) -> list:
         words, hashes = _text_words(part)
-        full = np.flatnonzero(whole_windows(words, size))
-        found = [(full, size, run_fingerprints(hashes, settings)[full], _whole(hashes, size)[full])]
+        found = [winnow(words, hashes, settings)]
         for length in range(1, size):
             short = words.bounds[:-1][words.counts == length]
             if len(short):
-                run = _whole(hashes, length)[short]
-                found.append((short, length, run, run))
+                found.append(_short(_whole(hashes, length), short, length))
         return _lists(words, found)
 
-    items = stored(
-        map_texts(benchmark, item_column, item_text_column, item_runs, _SCHEMA)
-        .select(column(item_column).cast("string").alias("item"), F.explode("runs").alias("r"))
-        .select("item", "r.length", "r.fingerprint", "r.run")
-        .distinct(),
-        "benchmark-runs",
+    selected = stored(
+        map_texts(benchmark, item_column, item_text_column, item_prints, _SCHEMA)
+        .select(column(item_column).cast("string").alias("item"), F.inline("prints")),
+        "benchmark-prints",
     )
-    # A bitmap of fixed size spares the join the runs that no item can match; beyond that it decides nothing.
+    items = stored(selected.select("item", "length", F.explode("runs").alias("run")).distinct(), "benchmark-runs")
+    # A bitmap of fixed size spares the join the k-grams that no item has; beyond that it decides nothing.
     shift = np.uint64(64 - settings.filter_bits)
     slot = F.shiftrightunsigned("fingerprint", int(shift)).cast("int").alias("slot")
     known = np.zeros(1 << settings.filter_bits, dtype=bool)
-    known[items.select(slot).distinct().toArrow().column("slot").to_numpy()] = True
-    short_lengths = sorted(r["length"] for r in items.select("length").distinct().collect() if r["length"] < size)
+    known[selected.select(slot).distinct().toArrow().column("slot").to_numpy()] = True
+    short_lengths = sorted(r["length"] for r in selected.select("length").distinct().collect() if r["length"] < size)
 
-    def document_runs(part: Texts) -> list:
+    def document_prints(part: Texts) -> list:
         words, hashes = _text_words(part)
-        fingerprints = run_fingerprints(hashes, settings)
-        near = np.flatnonzero(known[fingerprints >> shift] & whole_windows(words, size))
-        # only runs that can match are hashed as a whole
-        run = np.zeros(len(near), dtype=np.uint64)
-        if len(near):
-            cut = (near[:, None] + np.arange(size)[None, :]).ravel()
-            run = _whole(hashes[cut], size)[::size]
-        found = [(near, size, fingerprints[near], run)]
+        found = [winnow(words, hashes, settings, lambda grams: known[grams >> shift])]
         for length in short_lengths:
             runs = _whole(hashes, length)
-            at = np.flatnonzero(known[runs >> shift] & whole_windows(words, length))
-            found.append((at, length, runs[at], runs[at]))
+            found.append(_short(runs, np.flatnonzero(known[runs >> shift] & whole_windows(words, length)), length))
         return _lists(words, found)
 
     described = stored(
-        map_texts(documents, id_column, text_column, document_runs, _SCHEMA).withColumnRenamed(id_column, "id"),
-        "document-runs",
+        map_texts(documents, id_column, text_column, document_prints, _SCHEMA).withColumnRenamed(id_column, "id"),
+        "document-prints",
+    )
+    met = described.select("id", F.inline("prints")).join(
+        selected.select("fingerprint", "length").distinct(), ["fingerprint", "length"], "left_semi"
     )
-    suspects = described.select("id", F.explode("runs").alias("r")).select(
-        "id", "r.at", "r.length", "r.fingerprint", "r.run"
+    around = met.select("id", "at", "length", F.posexplode("runs").alias("further", "run"))
+    key = ["run", "length"]
+    hits = stored(
+        around.select("id", (F.col("at") + F.col("further")).alias("at"), *key)
+        .join(items.select(*key).distinct(), key, "left_semi").distinct(),
+        "hits",
     )
-    key = ["fingerprint", "run", "length"]
-    hits = stored(suspects.join(items.select(*key).distinct(), key, "left_semi").distinct(), "hits")
     before = Window.partitionBy("id").orderBy("at", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("at") + F.col("length")
     covered = (

@@ -1,7 +1,9 @@
 import random
 import re
 
-from loanbook.llm.decontamination import find_contamination
+import numpy as np
+
+from loanbook.llm.decontamination import find_contamination, select_minima
 
 
 def words(text):
@@ -50,3 +52,16 @@ def test_without_items_or_documents(spark, documents):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert [(r.n_words, r.n_hit) for r in find_contamination(documents([(1, "a b")]), none).collect()] == [(2, 0)]
     assert find_contamination(documents([]), none).count() == 0
+
+
+def test_equal_runs_select_the_same_gram_even_among_equal_hashes():
+    pick = random.Random(5)
+    for _ in range(200):
+        shared = [pick.randint(0, 3) for _ in range(6)]  # few values, so that many are equal
+        texts = [[pick.randint(0, 3) for _ in range(pick.randint(0, 9))] + shared for _ in range(2)]
+        places = []
+        for text in texts:
+            grams = np.array(text, dtype=np.uint64)
+            chosen = select_minima(grams, np.arange(len(text) - 5), 6)
+            places.append({int(p) - (len(text) - 6) for p in chosen if p >= len(text) - 6})
+        assert places[0] & places[1]
