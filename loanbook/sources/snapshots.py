@@ -2,9 +2,9 @@
 
 A snapshot is ``<root>/<run_date>/<TABLE>.ndjson`` (a Spark JSON dataset: one JSON object per
 line, upper-case keys, ISO dates and timestamps, decimals as quoted text, NULLs written out).
-Landing reads keys in their upper-case form as text and casts them exactly, into a staging folder;
-nothing is published unless every table passes, and a completion marker comes last. Landed tables
-are partitioned by snapshot date, so a rerun of a date replaces that date's rows.
+Landing reads keys in their upper-case form as text and casts them exactly, into folders of its own run.
+A completion marker that names the run comes last, and readers take the last marked run of each date:
+a failed run shows nothing, and a rerun of a date replaces that date's rows in all tables at once.
 """
 
 from __future__ import annotations
@@ -188,17 +188,17 @@ def typed_rows(lines: DataFrame, target: T.StructType) -> DataFrame:
     cannot hold each fail the job that reads the result.
     """
     names = sorted(f.name.upper() for f in target.fields)
-    values = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in names])
     kept = [c for c in lines.columns if c != "value"]
-    rows = lines.where(F.trim("value") != "").select(*kept, values.alias("_row"))
-    keys = F.array_sort(F.map_keys("_row"))
+    keys = F.array_sort(F.json_object_keys("value"))
     wanted = F.array(*map(F.lit, names)).cast("array<string>")
     difference = F.concat(
         F.lit("keys differ from the target; only in the file: "), F.array_join(F.array_except(keys, wanted), ", "),
         F.lit("; only in the target: "), F.array_join(F.array_except(wanted, keys), ", "),
     )
-    checked = F.when(keys == wanted, F.col("_row")).otherwise(F.raise_error(difference).cast("map<string, string>"))
-    rows = rows.withColumn("_row", checked)
+    fault = F.raise_error(F.coalesce(difference, F.lit("a line is no JSON object")))
+    checked = F.when(keys == wanted, F.from_json("value", texts, {"mode": "FAILFAST"})).otherwise(fault.cast(texts))
+    rows = lines.where(F.trim("value") != "").select(*kept, checked.alias("_row"))
 
     def typed(field: T.StructField) -> F.Column:
         text = F.col("_row").getItem(field.name.upper())
@@ -218,12 +218,11 @@ def land_snapshot(
     raw_root: str,
     loaded_at: dt.datetime,
 ) -> DataFrame:
-    """Land the newest snapshot date into ``raw_root/<raw_table>/snapshot_date=<date>``.
+    """Land the newest snapshot date into ``raw_root/<raw_table>/snapshot_date=<date>/run=<run>``.
 
-    The target of each table is its fingerprint of that day. All tables are typed into a staging folder first, so a
-    missing table, a renamed key, a malformed line or a value of the wrong type leaves the raw layer as it was. Only
-    then are they published, each replacing what an earlier run landed for that date; the marker
-    ``raw_root/_landed/<date>`` comes last. Returns per table the rows landed and the load time."""
+    The target of each table is its fingerprint of that day. The marker ``raw_root/_landed/<date>/<run>`` comes last and
+    publishes all tables at once, so a missing table, a renamed key, a malformed line or a value of the wrong type leaves
+    what :func:`landed_rows` shows as it was. Files of earlier runs stay. Returns per table the rows landed and the load time."""
     dates = snapshot_dates(spark, snapshot_root)
     if not dates:
         raise SnapshotError(f"no snapshot date under {snapshot_root}")
@@ -239,26 +238,40 @@ def land_snapshot(
     if unknown:
         raise SnapshotError(f"nothing landed for {day}: unknown type codes {unknown}")
     top = raw_root.rstrip("/")
-    staging = f"{top}/_staging/{day}-{uuid.uuid4().hex}"
-    fs, staged = _fs(spark, staging)
-    results = []
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    results, written = [], []
     try:
         for source_name, columns in sorted(listed.items()):
             lines = spark.read.text(f"{snapshot_root.rstrip('/')}/{day}/{source_name}.ndjson").select(
                 "value", F.lit(loaded_at).cast("timestamp").alias("loaded_at"), F.col("_metadata.file_path").alias("source_blob")
             )
-            typed_rows(lines, target_schema(columns)).write.parquet(f"{staging}/{SOURCE_TO_RAW[source_name]}")
-        for source_name in sorted(listed):
             raw_name = SOURCE_TO_RAW[source_name]
-            rows = spark.read.parquet(f"{staging}/{raw_name}")
-            results.append((raw_name, rows.count(), loaded_at))
-            rows.write.mode("overwrite").parquet(f"{top}/{raw_name}/snapshot_date={day}")
-    finally:
-        fs.delete(staged, True)
-    publish_marker(spark, f"{top}/_landed/{day}")
+            written.append(_run_folder(top, raw_name, day, run))
+            typed_rows(lines, target_schema(columns)).write.parquet(written[-1])
+            results.append((raw_name, spark.read.parquet(written[-1]).count(), loaded_at))
+        publish_marker(spark, f"{top}/_landed/{day}/{run}")
+    except BaseException:
+        for folder in written:
+            fs, path = _fs(spark, folder)
+            fs.delete(path, True)
+        raise
     return spark.createDataFrame(results, "table_name string, rows_landed bigint, loaded_at timestamp")
 
 
+def _run_folder(top: str, raw_name: str, day: str, run: str) -> str:
+    return f"{top}/{raw_name}/snapshot_date={day}/run={run}"
+
+
 def landed_rows(spark: SparkSession, raw_root: str, raw_name: str) -> DataFrame:
-    """Everything landed in one raw table, with the columns of all its days."""
-    return spark.read.option("mergeSchema", "true").parquet(f"{raw_root.rstrip('/')}/{raw_name}").drop("snapshot_date")
+    """What the last finished run of each date landed in one raw table, with the columns of all dates."""
+    top = raw_root.rstrip("/")
+    folders = []
+    for day in snapshot_dates(spark, f"{top}/_landed"):
+        fs, marks = _fs(spark, f"{top}/_landed/{day}")
+        last = max((m.getPath().getName() for m in fs.listStatus(marks)), default="")  # names begin with the time
+        folder = _run_folder(top, raw_name, day, last)
+        if last and fs.exists(_fs(spark, folder)[1]):  # a table can be missing from some dates
+            folders.append(folder)
+    if not folders:
+        raise SnapshotError(f"a landed table {raw_name} does not exist under {top}")
+    return spark.read.option("mergeSchema", "true").parquet(*folders)

@@ -38,6 +38,16 @@ def test_a_good_snapshot_lands_and_a_rerun_replaces_it(spark, scratch_dir):
     assert str(landed_rows(spark, f"{scratch_dir}/raw", "raw_subjects").first().price) == "12.50"
 
 
+def test_a_failed_rerun_leaves_the_landed_rows_of_all_tables(spark, scratch_dir):
+    snapshot(spark, f"{scratch_dir}/good")
+    land_snapshot(spark, f"{scratch_dir}/good", fingerprint(spark), f"{scratch_dir}/raw", LOADED)
+    snapshot(spark, f"{scratch_dir}/bad", CONTRACT_STATES=['{"STATE_ID":9,"CODE":"NEW"}'], SUBJECTS=['{"ID":"x","PRICE":"1"}'])
+    with pytest.raises(Exception, match="id: no bigint: x"):
+        land_snapshot(spark, f"{scratch_dir}/bad", fingerprint(spark), f"{scratch_dir}/raw", LOADED)
+    assert {r.state_id for r in landed_rows(spark, f"{scratch_dir}/raw", "raw_contract_states").collect()} == {1, 2}
+    assert landed_rows(spark, f"{scratch_dir}/raw", "raw_subjects").count() == 1
+
+
 @pytest.mark.parametrize("fault", [
     {"SUBJECTS": None},
     {"SUBJECTS": ['{"ID":7,"COST":"12.50"}']},
