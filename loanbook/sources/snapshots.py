@@ -1,6 +1,6 @@
 """Dated NDJSON snapshots of the source tables: extraction, and landing into the raw layer.
 
-A snapshot is ``<root>/<run_date>/<TABLE>.ndjson`` (a Spark JSON dataset: one JSON object per
+A snapshot is ``<root>/<run_date>/<TABLE>.ndjson`` (a Spark JSON dataset of gzip files: one JSON object per
 line, upper-case keys, ISO dates and timestamps, decimals as quoted text, NULLs written out).
 Landing reads keys in their upper-case form as text and casts them exactly, into folders of its own run.
 A completion marker that names the run comes last, and readers take the last marked run of each date:
@@ -22,6 +22,9 @@ from loanbook.sources.tables import RAW_TABLE_KEYS, RAW_TO_SOURCE, Tables
 
 SOURCE_TO_RAW = {v: k for k, v in RAW_TO_SOURCE.items()}
 
+#: Keys stand in every line, so files shrink about tenfold. One task reads a whole file, hence the bound on its lines.
+LINE_FILES = {"compression": "gzip", "ignoreNullFields": "false", "maxRecordsPerFile": 1_000_000}
+
 
 class SnapshotError(RuntimeError):
     """A snapshot cannot be extracted or landed; nothing was written."""
@@ -108,7 +111,7 @@ def extract_snapshot(tables: Tables, run_date: dt.date, target_root: str, drift_
             current.select(*out_cols)
             .observe(observed, F.count(F.lit(1)).alias("lines"))
             .write.mode("overwrite")
-            .option("ignoreNullFields", "false")
+            .options(**LINE_FILES)
             .json(path)
         )
         results.append((source_name, observed_rows(observed, "lines", lambda p=path: spark.read.text(p)), len(cols)))

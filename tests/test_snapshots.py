@@ -76,6 +76,22 @@ def test_changed_columns_stop_a_day_but_not_the_next(spark, scratch_dir):
         extract_snapshot(tables, days[1], f"{scratch_dir}/other", drift_gate=True)
 
 
+def items(spark, n=3000):
+    rows = spark.range(n).select("id", (F.col("id") / 4).cast("decimal(19,2)").alias("price"))
+    return rows.withColumns({"loaded_at": F.lit(LOADED - dt.timedelta(days=9)), "source_blob": F.lit("f")})
+
+
+def test_snapshot_files_are_compressed_and_land_as_they_were(spark, scratch_dir):
+    columns = fingerprint(spark, columns={"SUBJECTS": COLUMNS["SUBJECTS"]})
+    extract_snapshot(Tables(spark, "").with_tables(source_columns=columns, raw_subjects=items(spark)), DAY, f"{scratch_dir}/in")
+    files = spark.read.format("binaryFile").load(f"{scratch_dir}/in/{DAY}/SUBJECTS.ndjson").agg(F.sum("length")).first()[0]
+    lines = spark.read.text(f"{scratch_dir}/in/{DAY}/SUBJECTS.ndjson").agg(F.sum(F.length("value") + 1)).first()[0]
+    assert files < lines / 4
+    land_snapshot(spark, f"{scratch_dir}/in", columns, f"{scratch_dir}/raw", LOADED)
+    landed = landed_rows(spark, f"{scratch_dir}/raw", "raw_subjects").select("id", "price")
+    assert landed.exceptAll(items(spark).select("id", "price")).count() == 0 and landed.count() == 3000
+
+
 def test_the_stream_lands_a_late_old_file_and_keeps_every_column(spark, scratch_dir):
     loads = [dt.datetime(2026, 3, 20, 1, 2, 3, 4), dt.datetime(2026, 3, 1, 5)]  # the second is older by weeks
     raw = spark.createDataFrame(
