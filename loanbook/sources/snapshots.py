@@ -99,7 +99,8 @@ def extract_snapshot(tables: Tables, run_date: dt.date, target_root: str, drift_
         if raw_name is None:
             continue
         raw = getattr(tables, raw_name).where(F.col("loaded_at") < F.lit(end).cast("timestamp"))
-        current = latest_per_key(raw, RAW_TABLE_KEYS[raw_name])
+        wanted = {name.lower() for name, _, _ in cols}
+        current = latest_per_key(raw, RAW_TABLE_KEYS[raw_name], columns=[c for c in raw.columns if c.lower() in wanted])
         present = {c.lower() for c in current.columns}
         out_cols = []
         for name, code, scale in cols:

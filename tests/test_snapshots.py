@@ -92,6 +92,12 @@ def test_snapshot_files_are_compressed_and_land_as_they_were(spark, scratch_dir)
     assert landed.exceptAll(items(spark).select("id", "price")).count() == 0 and landed.count() == 3000
 
 
+def test_columns_outside_the_fingerprint_are_not_read(spark, scratch_dir):
+    raw = items(spark, 5).withColumn("photo", F.raise_error(F.lit("the photo was read")).cast("string"))
+    tables = Tables(spark, "").with_tables(source_columns=fingerprint(spark, columns={"SUBJECTS": COLUMNS["SUBJECTS"]}), raw_subjects=raw)
+    assert extract_snapshot(tables, DAY, f"{scratch_dir}/in").first().lines == 5
+
+
 def test_the_stream_lands_a_late_old_file_and_keeps_every_column(spark, scratch_dir):
     loads = [dt.datetime(2026, 3, 20, 1, 2, 3, 4), dt.datetime(2026, 3, 1, 5)]  # the second is older by weeks
     raw = spark.createDataFrame(
