@@ -1,6 +1,6 @@
 """Snapshot files landed as a stream: each new NDJSON file lands exactly once.
 
-Files arrive as ``<inbox>/<TABLE>/date=<date>/load=<load time>/*.json``. Each table is one file stream whose checkpoint
+Files arrive as ``<inbox>/<TABLE>/date=<date>/load=<load time>/*.json``, or ``*.json.gz``. Each table is one file stream whose checkpoint
 remembers the files already landed, so a restart neither repeats nor skips a file. The load time is read from the path,
 which a copy of the file keeps, and the path is the lineage. Rows are typed exactly as batch landing types them.
 """
@@ -43,7 +43,7 @@ def stream_table(spark: SparkSession, inbox: str, raw_name: str, target: T.Struc
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = F.col("_metadata.file_path")
-    lines = reader.text(f"{inbox.rstrip('/')}/{RAW_TO_SOURCE[raw_name]}/*/*/*.json").select(
+    lines = reader.text(f"{inbox.rstrip('/')}/{RAW_TO_SOURCE[raw_name]}/*/*/*.{{json,json.gz}}").select(
         "value", load_time(path).alias("loaded_at"), path.alias("source_blob")
     )
     columns = T.StructType([f for f in target.fields if f.name not in LINEAGE_COLUMNS])

@@ -98,6 +98,15 @@ def test_columns_outside_the_fingerprint_are_not_read(spark, scratch_dir):
     assert extract_snapshot(tables, DAY, f"{scratch_dir}/in").first().lines == 5
 
 
+def test_the_stream_lands_compressed_files(spark, scratch_dir):
+    raw = items(spark, 5)
+    files = raw.select(*load_folders(F.col("loaded_at")), F.col("id").alias("ID"), F.col("price").cast("string").alias("PRICE"))
+    files.write.partitionBy("date", "load").option("compression", "gzip").json(f"{scratch_dir}/in/SUBJECTS")
+    stream_table(spark, f"{scratch_dir}/in", "raw_subjects", raw.schema, f"{scratch_dir}/raw", f"{scratch_dir}/ck")
+    assert spark.read.parquet(f"{scratch_dir}/raw/raw_subjects").drop("source_blob").exceptAll(raw.drop("source_blob")).count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/raw/raw_subjects").count() == 5
+
+
 def test_the_stream_lands_a_late_old_file_and_keeps_every_column(spark, scratch_dir):
     loads = [dt.datetime(2026, 3, 20, 1, 2, 3, 4), dt.datetime(2026, 3, 1, 5)]  # the second is older by weeks
     raw = spark.createDataFrame(
