@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -23,6 +24,17 @@ def test_index_counts_equal_plain_counts():
         assert dict(zip(map(tuple, found.words.tolist()), found.counts.tolist())) == dict(expected)
 
 
+def test_memory_for_counting_pairs_is_bounded_by_the_words():
+    line = np.random.default_rng(5).zipf(1.3, 300_000) % 20_000
+    tracemalloc.start()
+    index = PhraseIndex(line, 2)
+    found = index.extend_right(index.words())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.counts.sum() == np.count_nonzero(line[1:] * line[:-1])
+    assert peak < 65 * len(line)
+
+
 def plain(rows, rules):
     """Every phrase of every text counted in dictionaries."""
     counts, totals = {}, Counter()
