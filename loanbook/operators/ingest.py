@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanbook.operators.current import latest_per_key
+from loanbook.operators.current import latest_after_load, latest_per_key
 from loanbook.sources.tables import LINEAGE_COLUMNS, RAW_TABLE_KEYS, Tables
 
 LOANS_RAW_SCHEMA = (
@@ -27,13 +27,15 @@ def current_view(tables: Tables, name: str) -> DataFrame:
     return latest_per_key(getattr(tables, name), RAW_TABLE_KEYS[name])
 
 
-def publish_current_views(tables: Tables, target_root: str) -> dict[str, str]:
+def publish_current_views(tables: Tables, target_root: str, full_load: dt.datetime | None = None) -> dict[str, str]:
     """Write the current view of every raw table to ``<target_root>/<table>_current.parquet``
-    (replacing an earlier run); returns the written paths."""
+    (replacing an earlier run); returns the written paths. With the time of a ``full_load`` that holds nearly all keys,
+    the same rows take less shuffling."""
     paths = {}
-    for name in RAW_TABLE_KEYS:
+    for name, key in RAW_TABLE_KEYS.items():
         path = f"{target_root.rstrip('/')}/{name}_current.parquet"
-        current_view(tables, name).write.mode("overwrite").parquet(path)
+        view = latest_after_load(getattr(tables, name), key, full_load) if full_load else current_view(tables, name)
+        view.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
 

@@ -33,7 +33,7 @@ def nightly_refresh(spark: SparkSession, root: str, snapshot_root: str, work_roo
     tables = Tables(spark, root)
     snapshots.land_snapshot(spark, snapshot_root, tables.source_columns, f"{work}/raw", now)
     landed = with_landed(tables, f"{work}/raw")
-    current = ingest.publish_current_views(landed, f"{work}/current")
+    current = ingest.publish_current_views(landed, f"{work}/current", full_load=now)
     # one row per key, so that no later step reads the load history again
     tables = tables.with_tables(
         loan_events=spark.read.parquet(event_log), **{name: spark.read.parquet(path) for name, path in current.items()}
